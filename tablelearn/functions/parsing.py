@@ -1,7 +1,10 @@
 """Strict text-to-number parsing as Spark column expressions.
 
 Every helper returns a Column and stays inside the JVM (regular expressions, casts and
-higher-order array functions), so parsing runs in whole-stage code generation at full scan speed.
+higher-order array functions). Each helper refers to its input once: inside a CASE WHEN branch
+Spark does not share repeated subexpressions, so a helper that mentioned its input three times
+would parse it three times. Parsers bind the split pieces to a column first (``stage``) and
+build the checks on that column.
 
 Splitting follows the rules of the line formats: a line is split on a literal separator, trailing
 empty pieces are dropped and inner empty pieces are kept (``"a  b "`` split on a space gives
@@ -23,10 +26,6 @@ INTEGER = r"[+-]?[0-9]+"
 # White space as trimmed from text fields: every control character and the space (code <= 0x20).
 WS = r"[\x00-\x20]"
 
-INT32_MIN = -(2**31)
-INT32_MAX = 2**31 - 1
-
-
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -55,20 +54,26 @@ def is_decimal(piece: str | Column, allow_ws: bool = False) -> Column:
 
 
 def to_double(piece: str | Column) -> Column:
-    """Cast a piece that passed ``is_decimal`` to double (white space removed first)."""
-    return trim_ws(piece).try_cast("double")
+    """Cast a piece that passed ``is_decimal`` to double.
+
+    The cast itself ignores leading and trailing characters with code <= 0x20, exactly the white
+    space that ``is_decimal(allow_ws=True)`` admits, so no separate trim is needed.
+    """
+    return col(piece).try_cast("double")
 
 
 def is_finite(x: str | Column) -> Column:
-    c = col(x)
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    """True for a finite double; false for null, NaN and infinities (NaN compares above infinity)."""
+    return F.coalesce(F.abs(col(x)) < F.lit(float("inf")), F.lit(False))
 
 
 def to_int32(piece: str | Column) -> Column:
-    """Parse a plain integer within the 32-bit range; null when the piece is anything else."""
+    """Parse a plain integer within the 32-bit range; null when the piece is anything else.
+
+    The pattern admits only sign and digits; the cast returns null when the value overflows 32 bits.
+    """
     p = col(piece)
-    as_long = F.when(p.rlike(f"^{INTEGER}$"), p.try_cast("long"))
-    return F.when(as_long.between(INT32_MIN, INT32_MAX), as_long.cast("int"))
+    return F.when(p.rlike(f"^{INTEGER}$"), p.try_cast("int"))
 
 
 def all_decimal(pieces: str | Column, allow_ws: bool = False) -> Column:
@@ -78,12 +83,12 @@ def all_decimal(pieces: str | Column, allow_ws: bool = False) -> Column:
 
 
 def to_doubles(pieces: str | Column) -> Column:
-    """Cast every element of an array of decimal strings to double."""
-    return F.transform(col(pieces), lambda p: trim_ws(p).try_cast("double"))
+    """Cast every element of an array of decimal strings to double (see ``to_double``)."""
+    return F.transform(col(pieces), lambda p: p.try_cast("double"))
 
 
 def all_finite(values: str | Column) -> Column:
-    return F.forall(col(values), lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
+    return F.forall(col(values), lambda v: F.coalesce(F.abs(v) < F.lit(float("inf")), F.lit(False)))
 
 
 def first_reason(*checks: tuple[Column, str]) -> Column:
@@ -97,3 +102,13 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
         failed = ~F.coalesce(cond, F.lit(False))
         expr = F.when(failed, F.lit(reason)) if expr is None else expr.when(failed, F.lit(reason))
     return expr.otherwise(F.lit(None).cast("string"))
+
+
+def stage(df, **columns: Column):
+    """Add named intermediate columns in their own projection.
+
+    Catalyst keeps a projection apart when merging it would repeat an expensive expression that
+    the next projection uses more than once, so the pieces of a line are split once per row and
+    every check reads the bound column.
+    """
+    return df.select("*", *[c.alias(name) for name, c in columns.items()])

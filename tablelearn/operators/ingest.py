@@ -26,6 +26,7 @@ from tablelearn.functions.parsing import (
     is_decimal,
     is_finite,
     split_keep_inner,
+    stage,
     to_double,
     to_doubles,
     to_int32,
@@ -78,29 +79,37 @@ def _piece(arr: Column, i: int) -> Column:
 RATING_COLUMNS = ["user_id", "item_id", "rating", "file", "line_no"]
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
-    """``user item rating`` on single spaces; ids are 32-bit integers, the rating any decimal."""
-    pieces = split_keep_inner("value", " ")
-    user = to_int32(_piece(pieces, 0))
-    item = to_int32(_piece(pieces, 1))
-    rating = to_double(_piece(pieces, 2))
-    reason = first_reason(
-        (F.col("value") != "", "empty line"),
-        (F.size(pieces) == 3, "expected 3 space-separated fields"),
-        (user.isNotNull(), "user id is not a 32-bit integer"),
-        (item.isNotNull(), "item id is not a 32-bit integer"),
-        (is_decimal(_piece(pieces, 2), allow_ws=True), "rating is not a number"),
-        (is_finite(rating), "rating is not finite"),
+def _typed_rating_fields(pieces: DataFrame) -> DataFrame:
+    """user_id, item_id, rating and their checks from the split pieces ``_p``."""
+    p = F.col("_p")
+    return stage(
+        pieces,
+        user_id=to_int32(_piece(p, 0)),
+        item_id=to_int32(_piece(p, 1)),
+        rating=to_double(_piece(p, 2)),
+        _n=F.size(p),
+        _rating_ok=is_decimal(_piece(p, 2), allow_ws=True),
     )
-    return lines.select(
-        "*",
-        user.alias("user_id"),
-        item.alias("item_id"),
-        rating.alias("rating"),
-        reason.alias("reason"),
+
+
+def _rating_reason(count_ok: Column, count_reason: str) -> Column:
+    return first_reason(
+        (F.col("value") != "", "empty line"),
+        (count_ok, count_reason),
+        (F.col("user_id").isNotNull(), "user id is not a 32-bit integer"),
+        (F.col("item_id").isNotNull(), "item id is not a 32-bit integer"),
+        (F.col("_rating_ok"), "rating is not a number"),
+        (is_finite("rating"), "rating is not finite"),
     )
 
 
+def parse_ratings(lines: DataFrame) -> DataFrame:
+    """``user item rating`` on single spaces; ids are 32-bit integers, the rating any decimal."""
+    typed = _typed_rating_fields(stage(lines, _p=split_keep_inner("value", " ")))
+    reason = _rating_reason(F.col("_n") == 3, "expected 3 space-separated fields")
+    return typed.select(*lines.columns, "user_id", "item_id", "rating", reason.alias("reason"))
+
+
 def ingest_ratings(lines: DataFrame) -> Parsed:
     return split_parsed(parse_ratings(distinct_lines(lines)), RATING_COLUMNS)
 
@@ -122,25 +131,9 @@ def colon_event_seconds(value: str | Column = "value") -> Column:
 
 def parse_colon_ratings(lines: DataFrame) -> DataFrame:
     """``user::item::rating[::more]``; at least three pieces, pieces after the third ignored."""
-    pieces = colon_pieces("value")
-    user = to_int32(_piece(pieces, 0))
-    item = to_int32(_piece(pieces, 1))
-    rating = to_double(_piece(pieces, 2))
-    reason = first_reason(
-        (F.col("value") != "", "empty line"),
-        (F.size(pieces) >= 3, "expected at least 3 '::'-separated fields"),
-        (user.isNotNull(), "user id is not a 32-bit integer"),
-        (item.isNotNull(), "item id is not a 32-bit integer"),
-        (is_decimal(_piece(pieces, 2), allow_ws=True), "rating is not a number"),
-        (is_finite(rating), "rating is not finite"),
-    )
-    return lines.select(
-        "*",
-        user.alias("user_id"),
-        item.alias("item_id"),
-        rating.alias("rating"),
-        reason.alias("reason"),
-    )
+    typed = _typed_rating_fields(stage(lines, _p=colon_pieces("value")))
+    reason = _rating_reason(F.col("_n") >= 3, "expected at least 3 '::'-separated fields")
+    return typed.select(*lines.columns, "user_id", "item_id", "rating", reason.alias("reason"))
 
 
 def distinct_colon_lines(lines: DataFrame) -> DataFrame:
@@ -158,28 +151,29 @@ LABELED_COLUMNS = ["label", "features", "file", "line_no"]
 
 
 def _parse_labeled(lines: DataFrame, width: int, non_negative: bool) -> DataFrame:
-    fields = split_keep_inner("value", ",")
-    label_piece = _piece(fields, 0)
-    vec_pieces = split_keep_inner(trim_spaces(_piece(fields, 1)), " ")
-    label = to_double(label_piece)
-    feats = to_doubles(vec_pieces)
+    fields = stage(lines, _f=split_keep_inner("value", ","))
+    f = F.col("_f")
+    pieces = stage(fields, _nf=F.size(f), _lp=_piece(f, 0), _v=split_keep_inner(trim_spaces(_piece(f, 1)), " "))
+    typed = stage(
+        pieces,
+        label=to_double("_lp"),
+        features=to_doubles("_v"),
+        _label_ok=is_decimal("_lp", allow_ws=True),
+        _vec_ok=all_decimal("_v", allow_ws=True),
+        _nv=F.size("_v"),
+    )
     checks = [
         (F.col("value") != "", "empty line"),
-        (F.size(fields) >= 2, "expected 'label,features'"),
-        (is_decimal(label_piece, allow_ws=True), "label is not a number"),
-        (is_finite(label), "label is not finite"),
-        (all_decimal(vec_pieces, allow_ws=True), "feature is not a number"),
-        (F.size(vec_pieces) == width, f"expected {width} features"),
-        (all_finite(feats), "feature is not finite"),
+        (F.col("_nf") >= 2, "expected 'label,features'"),
+        (F.col("_label_ok"), "label is not a number"),
+        (is_finite("label"), "label is not finite"),
+        (F.col("_vec_ok"), "feature is not a number"),
+        (F.col("_nv") == width, f"expected {width} features"),
+        (all_finite("features"), "feature is not finite"),
     ]
     if non_negative:
-        checks.append((F.forall(feats, lambda v: v >= 0), "negative feature"))
-    return lines.select(
-        "*",
-        label.alias("label"),
-        feats.alias("features"),
-        first_reason(*checks).alias("reason"),
-    )
+        checks.append((F.forall("features", lambda v: v >= 0), "negative feature"))
+    return typed.select(*lines.columns, "label", "features", first_reason(*checks).alias("reason"))
 
 
 def parse_count_vectors(lines: DataFrame) -> DataFrame:
@@ -216,14 +210,21 @@ def parse_libsvm(lines: DataFrame, width: int = LIBSVM_WIDTH) -> DataFrame:
 
     Output indices are 0-based. Skipped lines get the reason ``skipped``.
     """
-    t = trim_ws("value")
-    pieces = F.split(t, " +", -1)
-    label_piece = _piece(pieces, 0)
-    pairs = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    pair_ok = F.forall(pairs, lambda p: p.rlike(f"^[0-9]+:{DECIMAL}$"))
-    raw_idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
-    vals = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
-    n = F.size(pairs)
+    trimmed = stage(lines, _t=trim_ws("value"))
+    split = stage(trimmed, _s=F.split(F.col("_t"), " +", -1))
+    s = F.col("_s")
+    pieces = stage(split, _lp=_piece(s, 0), _pairs=F.slice(s, 2, F.greatest(F.size(s) - 1, F.lit(0))))
+    pairs = F.col("_pairs")
+    fields = stage(
+        pieces,
+        _pair_ok=F.forall(pairs, lambda p: p.rlike(f"^[0-9]+:{DECIMAL}$")),
+        _raw_idx=F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int")),
+        values=F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double")),
+        label=to_double("_lp"),
+        _label_ok=is_decimal("_lp"),
+    )
+    raw_idx = F.col("_raw_idx")
+    n = F.size(raw_idx)
     ascending = F.forall(
         F.zip_with(
             F.slice(raw_idx, 2, F.greatest(n - 1, F.lit(0))),
@@ -232,21 +233,21 @@ def parse_libsvm(lines: DataFrame, width: int = LIBSVM_WIDTH) -> DataFrame:
         ),
         lambda ok: ok,
     )
-    label = to_double(label_piece)
+    t = F.col("_t")
     reason = first_reason(
-        (~libsvm_skipped("value"), "skipped"),
-        (is_decimal(label_piece), "label is not a number"),
-        (is_finite(label), "label is not finite"),
-        (pair_ok, "pair is not 'index:value'"),
+        (~((t == "") | t.startswith("#")), "skipped"),
+        (F.col("_label_ok"), "label is not a number"),
+        (is_finite("label"), "label is not finite"),
+        (F.col("_pair_ok"), "pair is not 'index:value'"),
         (F.forall(raw_idx, lambda i: i.isNotNull() & (i >= 1) & (i <= width)), f"index outside 1..{width}"),
         (ascending, "indices not strictly ascending"),
-        (all_finite(vals), "value is not finite"),
+        (all_finite("values"), "value is not finite"),
     )
-    return lines.select(
-        "*",
-        label.alias("label"),
+    return fields.select(
+        *lines.columns,
+        "label",
         F.transform(raw_idx, lambda i: i - 1).alias("indices"),
-        vals.alias("values"),
+        "values",
         reason.alias("reason"),
     )
 
@@ -271,13 +272,14 @@ QUALITATIVE_COLUMNS = QUALITATIVE_FACTORS + ["outcome", "file", "line_no"]
 
 def parse_qualitative(lines: DataFrame) -> DataFrame:
     """Seven comma-separated codes kept verbatim (no trimming, no case change)."""
-    pieces = split_keep_inner("value", ",")
-    codes = [_piece(pieces, i).alias(name) for i, name in enumerate(QUALITATIVE_FACTORS + ["outcome"])]
+    split = stage(lines, _p=split_keep_inner("value", ","))
+    p = F.col("_p")
+    codes = [_piece(p, i).alias(name) for i, name in enumerate(QUALITATIVE_FACTORS + ["outcome"])]
     reason = first_reason(
         (F.col("value") != "", "empty line"),
-        (F.size(pieces) >= 7, "expected 7 comma-separated codes"),
+        (F.size(p) >= 7, "expected 7 comma-separated codes"),
     )
-    return lines.select("*", *codes, reason.alias("reason"))
+    return split.select(*lines.columns, *codes, reason.alias("reason"))
 
 
 def ingest_qualitative(lines: DataFrame) -> Parsed:
@@ -290,15 +292,16 @@ POINT_COLUMNS = ["features", "file", "line_no"]
 
 
 def parse_points(lines: DataFrame, width: int = POINT_WIDTH) -> DataFrame:
-    pieces = split_keep_inner("value", " ")
-    feats = to_doubles(pieces)
+    split = stage(lines, _p=split_keep_inner("value", " "))
+    p = F.col("_p")
+    typed = stage(split, features=to_doubles(p), _ok=all_decimal(p, allow_ws=True), _n=F.size(p))
     reason = first_reason(
         (F.col("value") != "", "empty line"),
-        (all_decimal(pieces, allow_ws=True), "coordinate is not a number"),
-        (F.size(pieces) == width, f"expected {width} coordinates"),
-        (all_finite(feats), "coordinate is not finite"),
+        (F.col("_ok"), "coordinate is not a number"),
+        (F.col("_n") == width, f"expected {width} coordinates"),
+        (all_finite("features"), "coordinate is not finite"),
     )
-    return lines.select("*", feats.alias("features"), reason.alias("reason"))
+    return typed.select(*lines.columns, "features", reason.alias("reason"))
 
 
 def ingest_points(lines: DataFrame) -> Parsed:
@@ -345,18 +348,18 @@ def probe_width(model: str | Column = "model") -> Column:
 
 
 def parse_probes(requests: DataFrame) -> DataFrame:
-    pieces = split_keep_inner("value", ",")
-    feats = to_doubles(pieces)
-    width = probe_width("model")
+    split = stage(requests, _p=split_keep_inner("value", ","), _w=probe_width("model"))
+    p = F.col("_p")
+    typed = stage(split, features=to_doubles(p), _ok=all_decimal(p, allow_ws=True), _n=F.size(p))
     reason = first_reason(
         (F.col("model").isNotNull(), "missing model"),
-        (width.isNotNull(), "unknown model"),
+        (F.col("_w").isNotNull(), "unknown model"),
         (F.col("value").isNotNull() & (F.col("value") != ""), "empty value"),
-        (all_decimal(pieces, allow_ws=True), "value is not a number"),
-        (F.size(pieces) == width, "wrong number of values for the model"),
-        (all_finite(feats), "value is not finite"),
+        (F.col("_ok"), "value is not a number"),
+        (F.col("_n") == F.col("_w"), "wrong number of values for the model"),
+        (all_finite("features"), "value is not finite"),
     )
-    return requests.select("*", feats.alias("features"), reason.alias("reason"))
+    return typed.select(*requests.columns, "features", reason.alias("reason"))
 
 
 def ingest_probes(requests: DataFrame) -> Parsed:

@@ -37,7 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share for checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the directory already set on the context).
-    Only when neither is set, as in local tests, a fresh local folder is created and registered.
+    Only a local-mode session (tests, a laptop) without either gets a fresh local folder; on a
+    cluster a machine-local folder would not be visible to the other executors, so the setting is
+    required there.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -48,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor shares")
     local = tempfile.mkdtemp(prefix="tablelearn-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
