@@ -2,6 +2,7 @@
 
 import math
 import random
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,6 +160,11 @@ def test_shortest_decimal_round_trips(spark):
     values = [0.8, 1.0, 0.8333333333333334, 4.168054424110528, -2.5, 1e-05, 123456789.125, 1e22, 5e-324,
               0.1 + 0.2, 100.0, 0.0009765625]
     values += [rnd.uniform(-10, 10) for _ in range(300)] + [rnd.uniform(0, 1) ** 9 for _ in range(100)]
+    # values whose JVM text (Java 17) has more digits than the shortest form
+    values += [2e23, 1e23, 8.41e21, 5.0e-324, 1.0e-320, 9.8e-322]
+    # random bit patterns over a wide exponent range
+    bits = [rnd.getrandbits(52) | (rnd.randint(1023 - 60, 1023 + 60) << 52) for _ in range(300)]
+    values += [struct.unpack("<d", struct.pack("<Q", b))[0] for b in bits]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for r in df.select("x", shortest_decimal("x").alias("s")).collect():
         assert float(r["s"]) == r["x"]
