@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 # are about 60 bytes a row, so the bound keeps a broadcast under roughly 120 MB).
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Extra single-precision candidates per user that the top-k re-ranks in double precision.
+RERANK_MARGIN = 10
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking the row count against ``max_rows``."""
@@ -62,19 +65,23 @@ class FactorModel:
         joined = pairs.join(users, "user_id", "inner").join(items, "item_id", "inner")
         return joined.withColumn(out, dot("user_f", "item_f")).drop("user_f", "item_f")
 
-    def recommend(self, k: int = 10) -> DataFrame:
+    def recommend(self, k: int = 10, margin: int = RERANK_MARGIN) -> DataFrame:
         """user_id, rank (1 = best), item_id, score: the k best items of every user.
 
-        Uses ML's blocked top-k (user and item factor blocks multiplied inside tasks), then
-        recomputes each chosen score in double and orders by score, ties by item id.
+        Uses ML's blocked top-k (user and item factor blocks multiplied inside tasks, never a
+        row-level cross join), which ranks in single precision. It returns ``k + margin``
+        candidates per user; each is rescored in double and the best k are kept, ordered by score
+        with ties by item id, so single-precision near-ties at the k-th place cannot drop an item
+        that the double scores rank higher.
         """
-        recs = self.model.recommendForAllUsers(k)
+        recs = self.model.recommendForAllUsers(k + margin)
         flat = recs.select(F.col("user_id"), F.explode("recommendations").alias("r")).select(
             "user_id", F.col("r.item_id").alias("item_id")
         )
         scored = self.score(flat, "score")
         w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-        return scored.withColumn("rank", F.row_number().over(w).cast("int")).select("user_id", "rank", "item_id", "score")
+        ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
+        return ranked.where(F.col("rank") <= k).select("user_id", "rank", "item_id", "score")
 
 
 def fit_als(
