@@ -8,7 +8,7 @@ fails loudly instead of silently changing types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,9 +52,30 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain text files as lines: ``value`` (one row per line, newline removed) and ``file``.
+def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
+    """Read plain text files as a line table: ``value``, ``file`` and ``line_no`` (1-based).
 
-    Large files are split across tasks by the text source, so no line order is implied.
+    Large files are split across tasks by the text source, so line numbers are derived, exactly,
+    from the splits: the rows of one split are read in order by one task, so a row's position in
+    its split is its id minus the smallest id of that split, and the split's first line number is
+    the count of lines in the earlier splits of the same file (a running sum over a table with one
+    row per split). No file passes through a single task or the driver.
+
+    ``line_sep`` is the line terminator; the default "\n" keeps a carriage return before it as
+    part of the line, as the line formats expect. ``None`` uses the text source's default (any of
+    \r, \n and \r\n ends a line).
     """
-    return spark.read.text(path).withColumn("file", F.input_file_name())
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    lines = reader.text(path).select(
+        "value",
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    splits = lines.groupBy("file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = lines.join(splits, ["file", "_block"])
+    return numbered.select(
+        "value", "file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no")
+    )

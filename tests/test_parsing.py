@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.formatting import shortest_decimal
 from tablelearn.functions.hashing import keyed_uniform
 from tablelearn.operators import ingest as ing
+from tablelearn.sources.tables import read_text_lines
 
 
 def lines(spark, values, file="f.txt"):
@@ -169,3 +170,24 @@ def test_shortest_decimal_round_trips(spark):
     for r in df.select("x", shortest_decimal("x").alias("s")).collect():
         assert float(r["s"]) == r["x"]
         assert r["s"] == _plain(r["x"]), (r["x"], r["s"])
+
+
+def test_text_files_get_exact_line_numbers(spark, tmp_path):
+    # made-up rating lines, including an empty line and a carriage return
+    rnd = random.Random(3)
+    files = {}
+    for f in range(3):
+        lines = [f"{rnd.randint(1, 99)} {rnd.randint(1, 9)} {rnd.randint(1, 5)}" for _ in range(400 + 97 * f)]
+        lines[5] = ""
+        lines[7] = lines[7] + "\r"
+        files[str(tmp_path / f"part-{f}.txt")] = lines
+        (tmp_path / f"part-{f}.txt").write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {(path, i + 1): v for path, lines in files.items() for i, v in enumerate(lines)}
+    assert len(got) == len(want)
+    for r in got:
+        assert want[(r["file"].replace("file://", ""), r["line_no"])] == r["value"]
