@@ -120,21 +120,23 @@ QUALITY_TABLES = [
 
 def _quality_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     raw = read_table(spark, source_dir, table).select("value", "file", "line_no")
-    delivered = raw.groupBy("file").agg(F.count(F.lit(1)).alias("n_rows"))
-    parsed = ing.PARSERS[table](ing.distinct_lines(raw))
+    # one aggregate gives both the distinct line (copies of a line are equal) and its copy count
+    lines = raw.groupBy("file", "line_no").agg(F.first("value").alias("value"), F.count(F.lit(1)).alias("_copies"))
+    parsed = ing.PARSERS[table](lines)
     if table == "libsvm_lines":
         skipped = F.col("reason") == "skipped"
         rejected = F.col("reason").isNotNull() & ~skipped
     else:
         skipped = F.lit(False)
         rejected = F.col("reason").isNotNull()
-    lines = parsed.groupBy("file").agg(
+    per_file = parsed.groupBy("file").agg(
+        F.sum("_copies").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.when(F.col("value") == "", 1).otherwise(0)).cast("long").alias("n_empty"),
         F.sum(F.when(rejected, 1).otherwise(0)).cast("long").alias("n_rejected"),
         F.sum(F.when(skipped, 1).otherwise(0)).cast("long").alias("n_skipped"),
     )
-    return delivered.join(lines, "file", "inner").select(
+    return per_file.select(
         F.lit(table).alias("table_name"),
         "file",
         "n_rows",
@@ -149,7 +151,32 @@ def _quality_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 def line_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (table_name, file): rows, distinct lines, repeats, empty, rejected and skipped lines.
 
-    Both aggregates are keyed by file with partial aggregation, so a file holding most of a
-    table's rows still costs one partial row per task.
+    Each table is scanned once: one aggregate on the near-unique (file, line_no) keeps one copy of
+    each line with its copy count, and the per-file aggregate is partial-then-final, so a file
+    holding most of a table's rows still costs one partial row per task.
     """
     return reduce(DataFrame.unionByName, [_quality_of(spark, source_dir, t) for t in QUALITY_TABLES])
+
+
+REASON_TABLES = [t for t in QUALITY_TABLES if t != "basket_lines"]
+
+
+def _reasons_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    if table == "probe_lines":
+        parsed = ing.parse_probes(read_table(spark, source_dir, table))
+    else:
+        parsed = ing.PARSERS[table](ing.distinct_lines(read_table(spark, source_dir, table)))
+    rejected = parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped"))
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines")).select(
+        F.lit(table).alias("table_name"), "reason", "n_lines"
+    )
+
+
+def quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """table_name, reason, n_lines: distinct rejected lines (requests for probe_lines) per reason.
+
+    The first failed rule of each line is its reason, as written to the ingest quarantines, so the
+    counts of a table add up to its rejected lines in the quality profile. Partial aggregation
+    keeps a dominant reason to one partial row per task.
+    """
+    return reduce(DataFrame.unionByName, [_reasons_of(spark, source_dir, t) for t in REASON_TABLES + ["probe_lines"]])

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "tablelearn") -> SparkSession:
-    """A local session configured the way the jobs expect (AQE on, UTC, UI off).
+    """A local session with the settings the jobs are tuned for (AQE with skew joins, UTC, UI off).
 
-    On a cluster the caller builds the session; nothing in the library depends on these values
-    except the time zone, which the streaming day buckets assume to be UTC.
+    On a cluster the caller builds the session; the library's results do not depend on these
+    values. ``hugeMethodLimit`` 8000 makes a stage whose generated code is too large for the JIT
+    fall back to expression evaluation instead of running its generated code interpreted.
     """
     parts = shuffle_partitions or cores
     return (
@@ -27,6 +28,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()

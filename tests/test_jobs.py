@@ -279,3 +279,21 @@ def test_store_merge_of_one_full_run_equals_the_lines(spark, small, tmp_out):
     lines = recommendation.recommendation_lines(spark, small).collect()
     assert sorted((r["user_id"], r["value"]) for r in store) == sorted((r["user_id"], r["value"]) for r in lines)
     assert len({r["run_id"] for r in store}) == 1
+
+
+def test_quarantine_reasons_add_up_to_rejected_lines(spark, data_dir):
+    source = f"{data_dir}/odd"
+    reasons = summaries.quarantine_reasons(spark, source).collect()
+    profile = summaries.line_quality_profile(spark, source).collect()
+    rejected: dict[str, int] = {}
+    for r in profile:
+        rejected[r["table_name"]] = rejected.get(r["table_name"], 0) + r["n_rejected"]
+    by_table: dict[str, int] = {}
+    for r in reasons:
+        assert r["n_lines"] > 0 and r["reason"]
+        by_table[r["table_name"]] = by_table.get(r["table_name"], 0) + r["n_lines"]
+    for table, n in rejected.items():
+        assert by_table.get(table, 0) == n, table
+    probes = ingest.ingest_probes(spark, source)
+    n_requests = spark.read.parquet(f"{source}/probe_lines.parquet").count()
+    assert by_table.get("probe_lines", 0) == n_requests - probes.count()
