@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators import ingest as ing
@@ -41,69 +41,106 @@ def split_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+RATING_SOURCES = ("rating_lines", "colon_rating_lines")
+SUMMARY_SOURCES = RATING_SOURCES + ("all",)
+
+
 def _tagged_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    plain = parse_table(spark, source_dir, "rating_lines").accepted.select(F.lit("rating_lines").alias("source"), "user_id", "item_id")
-    colon = parse_table(spark, source_dir, "colon_rating_lines").accepted.select(
-        F.lit("colon_rating_lines").alias("source"), "user_id", "item_id"
-    )
-    return plain.unionByName(colon)
+    """user_id, item_id and one 0/1 flag per ratings source, for every valid rating line."""
+    parts = []
+    for source in RATING_SOURCES:
+        flags = [F.lit(1 if s == source else 0).alias(f"in_{s}") for s in RATING_SOURCES]
+        parts.append(parse_table(spark, source_dir, source).accepted.select("user_id", "item_id", *flags))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _summary_rows(values: Column) -> Column:
+    return F.inline(values)
 
 
 def rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """source ('rating_lines', 'colon_rating_lines', 'all'), n_ratings, n_users, n_items, hot_item_share.
 
-    Distinct counts are exact: item counts per (source, item) are pre-aggregated on every task, so
-    a hot item costs one partial row per task, and users are de-duplicated per (source, user).
+    Distinct counts are exact, and every parsed rating is read once: each row is emitted under two
+    keys, ('user', user_id) and ('item', item_id), and one aggregate counts its rows per source with
+    partial aggregation on every task, so a hot item or a heavy user costs one partial row per task.
+    The three summary rows are then sums over that per-id table.
     """
     tagged = _tagged_ratings(spark, source_dir)
-    item_counts = tagged.groupBy("source", "item_id").agg(F.count(F.lit(1)).alias("n"))
-    all_items = item_counts.groupBy("item_id").agg(F.sum("n").alias("n")).select(F.lit("all").alias("source"), "item_id", "n")
-    items = item_counts.unionByName(all_items).groupBy("source").agg(
-        F.sum("n").cast("long").alias("n_ratings"),
-        F.count(F.lit(1)).alias("n_items"),
-        F.max("n").alias("top"),
+    keys = F.array(
+        F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id")),
+        F.struct(F.lit("item").alias("kind"), F.col("item_id").alias("id")),
     )
-    user_sets = tagged.select("source", "user_id").distinct()
-    users = user_sets.groupBy("source").agg(F.count(F.lit(1)).alias("n_users")).unionByName(
-        user_sets.select("user_id").distinct().agg(F.lit("all").alias("source"), F.count(F.lit(1)).alias("n_users"))
+    flags = [f"in_{s}" for s in RATING_SOURCES]
+    per_id = (
+        tagged.select(F.explode(keys).alias("k"), *flags)
+        .groupBy(F.col("k.kind").alias("kind"), F.col("k.id").alias("id"))
+        .agg(*[F.sum(f).alias(f"n_{s}") for f, s in zip(flags, RATING_SOURCES)])
+        .withColumn("n_all", sum((F.col(f"n_{s}") for s in RATING_SOURCES), F.lit(0)))
     )
-    sources = spark.createDataFrame([("rating_lines",), ("colon_rating_lines",), ("all",)], "source string")
-    return (
-        sources.join(items, "source", "left")
-        .join(users, "source", "left")
-        .select(
-            "source",
-            F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"),
-            F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"),
-            F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
-            (F.col("top") / F.col("n_ratings")).alias("hot_item_share"),
-        )
+    item = F.col("kind") == "item"
+    user = F.col("kind") == "user"
+    aggs = []
+    for s in SUMMARY_SOURCES:
+        n = F.col(f"n_{s}")
+        aggs += [
+            F.coalesce(F.sum(F.when(item, n)), F.lit(0)).cast("long").alias(f"{s}_ratings"),
+            F.count(F.when(user & (n > 0), 1)).alias(f"{s}_users"),
+            F.count(F.when(item & (n > 0), 1)).alias(f"{s}_items"),
+            F.max(F.when(item, n)).alias(f"{s}_top"),
+        ]
+    totals = per_id.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(s).alias("source"),
+                F.col(f"{s}_ratings").alias("n_ratings"),
+                F.col(f"{s}_users").alias("n_users"),
+                F.col(f"{s}_items").alias("n_items"),
+                (F.col(f"{s}_top") / F.col(f"{s}_ratings")).alias("hot_item_share"),
+            )
+            for s in SUMMARY_SOURCES
+        ]
     )
+    return totals.select(_summary_rows(rows))
 
 
-APPROX_RSD = 0.01
+APPROX_LG_K = 14
 
 
-def approx_rating_summary(spark: SparkSession, source_dir: str, rsd: float = APPROX_RSD) -> DataFrame:
-    """As the rating summary, with HyperLogLog++ distinct counts (relative error about ``rsd``).
+def approx_rating_summary(spark: SparkSession, source_dir: str, lg_k: int = APPROX_LG_K) -> DataFrame:
+    """As the rating summary, with HyperLogLog distinct counts (about 0.8 % error at ``lg_k`` 14).
 
-    One pass with fixed-size sketches per source: no shuffle of ids at all.
+    One pass: per source a row count and fixed-size mergeable sketches of users and items (no
+    shuffle of ids); the 'all' row merges the two sources' sketches.
     """
     tagged = _tagged_ratings(spark, source_dir)
-    aggs = [
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("n_users"),
-        F.approx_count_distinct("item_id", rsd).cast("long").alias("n_items"),
+    aggs = []
+    for s in RATING_SOURCES:
+        inside = F.col(f"in_{s}") == 1
+        aggs += [
+            F.sum(f"in_{s}").cast("long").alias(f"{s}_ratings"),
+            F.hll_sketch_agg(F.when(inside, F.col("user_id")), lg_k).alias(f"{s}_users"),
+            F.hll_sketch_agg(F.when(inside, F.col("item_id")), lg_k).alias(f"{s}_items"),
+        ]
+    aggs += [
+        F.count(F.lit(1)).alias("all_ratings"),
+        F.hll_sketch_agg("user_id", lg_k).alias("all_users"),
+        F.hll_sketch_agg("item_id", lg_k).alias("all_items"),
     ]
-    per_source = tagged.groupBy("source").agg(*aggs)
-    both = tagged.agg(F.lit("all").alias("source"), *aggs)
-    sources = spark.createDataFrame([("rating_lines",), ("colon_rating_lines",), ("all",)], "source string")
-    return sources.join(per_source.unionByName(both), "source", "left").select(
-        "source",
-        F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"),
-        F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"),
-        F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
+    totals = tagged.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(s).alias("source"),
+                F.coalesce(F.col(f"{s}_ratings"), F.lit(0)).cast("long").alias("n_ratings"),
+                F.coalesce(F.hll_sketch_estimate(f"{s}_users"), F.lit(0)).cast("long").alias("n_users"),
+                F.coalesce(F.hll_sketch_estimate(f"{s}_items"), F.lit(0)).cast("long").alias("n_items"),
+            )
+            for s in SUMMARY_SOURCES
+        ]
     )
+    return totals.select(_summary_rows(rows))
 
 
 QUALITY_TABLES = [
