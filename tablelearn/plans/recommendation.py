@@ -6,7 +6,6 @@ every rating row is scored in place (one prediction per row, never a pair-to-pai
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,8 @@ def colon_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _explicit(spark: SparkSession, source_dir: str) -> tuple[FactorModel, DataFrame]:
-    rows = ratings(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """The explicit model and the rating rows it was fitted on (ALS caches its own rating blocks)."""
+    rows = ratings(spark, source_dir)
     return fit_als(rows, **EXPLICIT), rows
 
 
@@ -100,7 +100,6 @@ def als_recommend_job(spark: SparkSession, source_dir: str, output: str | None =
 
 def _holdout(spark: SparkSession, rows: DataFrame, params: dict, rating_col: str = "rating"):
     train, test = train_test_split(rows, HOLDOUT_FRACTION)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_als(train, rating_col=rating_col, **params)
     return model, train, test
 
