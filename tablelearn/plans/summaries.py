@@ -58,13 +58,11 @@ def _summary_rows(values: Column) -> Column:
     return F.inline(values)
 
 
-def rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """source ('rating_lines', 'colon_rating_lines', 'all'), n_ratings, n_users, n_items, hot_item_share.
+def _ratings_per_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """kind ('user' or 'item'), id, and its valid rating lines per source (n_<source>, n_all).
 
-    Distinct counts are exact, and every parsed rating is read once: each row is emitted under two
-    keys, ('user', user_id) and ('item', item_id), and one aggregate counts its rows per source with
-    partial aggregation on every task, so a hot item or a heavy user costs one partial row per task.
-    The three summary rows are then sums over that per-id table.
+    Each rating is emitted under its user key and its item key and counted in one
+    partial-then-final aggregate, so a hot item or a heavy user costs one partial row per task.
     """
     tagged = _tagged_ratings(spark, source_dir)
     keys = F.array(
@@ -72,12 +70,23 @@ def rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.struct(F.lit("item").alias("kind"), F.col("item_id").alias("id")),
     )
     flags = [f"in_{s}" for s in RATING_SOURCES]
-    per_id = (
+    return (
         tagged.select(F.explode(keys).alias("k"), *flags)
         .groupBy(F.col("k.kind").alias("kind"), F.col("k.id").alias("id"))
         .agg(*[F.sum(f).alias(f"n_{s}") for f, s in zip(flags, RATING_SOURCES)])
         .withColumn("n_all", sum((F.col(f"n_{s}") for s in RATING_SOURCES), F.lit(0)))
     )
+
+
+def rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """source ('rating_lines', 'colon_rating_lines', 'all'), n_ratings, n_users, n_items, hot_item_share.
+
+    Distinct counts are exact, and every parsed rating is read once: each row is emitted under two
+    keys, ('user', user_id) and ('item', item_id), and one aggregate counts its rows per source with
+    partial aggregation on every task, so a hot item or a heavy user costs one partial row per task.
+    The three summary rows are then sums over that per-id table.
+    """
+    per_id = _ratings_per_id(spark, source_dir)
     item = F.col("kind") == "item"
     user = F.col("kind") == "user"
     aggs = []
@@ -105,6 +114,48 @@ def rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.select(_summary_rows(rows))
 
 
+ACTIVITY_ACCURACY = 10_000
+
+
+def rating_activity_profile(spark: SparkSession, source_dir: str, accuracy: int = ACTIVITY_ACCURACY) -> DataFrame:
+    """How ratings spread over users and items, per source and for both sources together.
+
+    One row per (source, kind) with kind 'user' or 'item': n_ids (ids with at least one valid
+    rating), n_ratings, mean_per_id, the 50th, 90th and 99th percentiles and the maximum of
+    ratings per id, and top_share (the busiest id's share of n_ratings). This is the skew that sizes
+    the recommender's blocks and the scoring joins. Percentiles come from a bounded quantile
+    sketch (rank error about 1/``accuracy``), never from holding a group's values in one task.
+    """
+    per_id = _ratings_per_id(spark, source_dir)
+    parts = []
+    for s in SUMMARY_SOURCES:
+        n = F.col(f"n_{s}")
+        active = per_id.where(n > 0)
+        parts.append(
+            active.groupBy("kind").agg(
+                F.lit(s).alias("source"),
+                F.count(F.lit(1)).alias("n_ids"),
+                F.sum(n).cast("long").alias("n_ratings"),
+                F.avg(n.cast("double")).alias("mean_per_id"),
+                F.percentile_approx(n, [0.5, 0.9, 0.99], accuracy).alias("q"),
+                F.max(n).cast("long").alias("max_per_id"),
+            )
+        )
+    profile = reduce(DataFrame.unionByName, parts)
+    return profile.select(
+        "source",
+        "kind",
+        "n_ids",
+        "n_ratings",
+        "mean_per_id",
+        F.col("q")[0].cast("long").alias("p50_per_id"),
+        F.col("q")[1].cast("long").alias("p90_per_id"),
+        F.col("q")[2].cast("long").alias("p99_per_id"),
+        "max_per_id",
+        (F.col("max_per_id") / F.col("n_ratings")).alias("top_share"),
+    )
+
+
 APPROX_LG_K = 14
 
 

@@ -297,3 +297,28 @@ def test_quarantine_reasons_add_up_to_rejected_lines(spark, data_dir):
     probes = ingest.ingest_probes(spark, source)
     n_requests = spark.read.parquet(f"{source}/probe_lines.parquet").count()
     assert by_table.get("probe_lines", 0) == n_requests - probes.count()
+
+
+def test_rating_activity_profile_matches_counts(spark, data_dir):
+    source = f"{data_dir}/odd"
+    got = {(r["source"], r["kind"]): r for r in summaries.rating_activity_profile(spark, source).collect()}
+    per_source = {
+        s: [(r["user_id"], r["item_id"]) for r in parse_table(spark, source, s).accepted.select("user_id", "item_id").collect()]
+        for s in ("rating_lines", "colon_rating_lines")
+    }
+    per_source["all"] = per_source["rating_lines"] + per_source["colon_rating_lines"]
+    assert len(got) == 6
+    for s, pairs in per_source.items():
+        for kind, pos in (("user", 0), ("item", 1)):
+            counts: dict[int, int] = {}
+            for p in pairs:
+                counts[p[pos]] = counts.get(p[pos], 0) + 1
+            values = np.array(sorted(counts.values()))
+            row = got[(s, kind)]
+            assert row["n_ids"] == len(values) and row["n_ratings"] == len(pairs)
+            assert math.isclose(row["mean_per_id"], values.mean(), rel_tol=1e-12)
+            assert row["max_per_id"] == values.max()
+            assert math.isclose(row["top_share"], values.max() / len(pairs), rel_tol=1e-12)
+            for q, col in ((0.5, "p50_per_id"), (0.9, "p90_per_id"), (0.99, "p99_per_id")):
+                v = row[col]
+                assert (values < v).sum() <= q * len(values) + 1 and (values <= v).sum() >= q * len(values) - 1
