@@ -18,12 +18,16 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelearn.session import scratch_dir
+
 # Factor tables with at most this many rows are broadcast to the scoring joins (rank-10 factors
 # are about 60 bytes a row, so the bound keeps a broadcast under roughly 120 MB).
 BROADCAST_MAX_ROWS = 2_000_000
 
 # Extra single-precision candidates per user that the top-k re-ranks in double precision.
 RERANK_MARGIN = 10
+# Unit roundoff of single precision, the arithmetic of the blocked top-k.
+FLOAT_EPS = 2.0**-24
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -65,23 +69,66 @@ class FactorModel:
         joined = pairs.join(users, "user_id", "inner").join(items, "item_id", "inner")
         return joined.withColumn(out, dot("user_f", "item_f")).drop("user_f", "item_f")
 
-    def recommend(self, k: int = 10, margin: int = RERANK_MARGIN) -> DataFrame:
-        """user_id, rank (1 = best), item_id, score: the k best items of every user.
-
-        Uses ML's blocked top-k (user and item factor blocks multiplied inside tasks, never a
-        row-level cross join), which ranks in single precision. It returns ``k + margin``
-        candidates per user; each is rescored in double and the best k are kept, ordered by score
-        with ties by item id, so single-precision near-ties at the k-th place cannot drop an item
-        that the double scores rank higher.
+    def recommend(self, k: int = 10, margin: int = RERANK_MARGIN, scratch: str | None = None) -> DataFrame:
+        """user_id, rank (1 = best), item_id, score: the k best items of every user, exactly.
+
+        Candidates come from ML's blocked top-k (user and item factor blocks multiplied inside
+        tasks, never a row-level cross join), which ranks in single precision. Each user gets
+        ``k + margin`` candidates; they are rescored in double and ranked by score, ties by item
+        id. The result is then proven exact per user: a single-precision score differs from the
+        double one by at most ``slack * l1(user factors)``, and every item outside the candidates
+        scored at most the lowest candidate's single-precision score, so when the k-th double score
+        is above that plus the slack no other item can enter the top k. Users failing the proof
+        are asked again, with four times the margin (at least k), through ``recommendForUserSubset``, until the
+        proof holds or every item is a candidate. Each round's candidates are written to
+        ``scratch`` (a fresh folder in the shared folder by default), so the blocked top-k runs once
+        per round.
         """
-        recs = self.model.recommendForAllUsers(k + margin)
-        flat = recs.select(F.col("user_id"), F.explode("recommendations").alias("r")).select(
-            "user_id", F.col("r.item_id").alias("item_id")
+        spark = self.model.userFactors.sparkSession
+        base = scratch or scratch_dir(spark, "recommend")
+        n_items = self.model.itemFactors.count()
+        max_abs = self.model.itemFactors.agg(
+            F.max(F.array_max(F.transform("features", lambda v: F.abs(v.cast("double")))))
+        ).first()[0]
+        slack = 2.0 * (self.model.rank + 1) * FLOAT_EPS * float(max_abs or 0.0)
+        l1 = self.user_factors.select(
+            "user_id", F.aggregate(F.transform("user_f", lambda v: F.abs(v.cast("double"))), F.lit(0.0), lambda a, b: a + b).alias("l1")
         )
-        scored = self.score(flat, "score")
-        w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-        ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
-        return ranked.where(F.col("rank") <= k).select("user_id", "rank", "item_id", "score")
+        done: list[DataFrame] = []
+        pending: DataFrame | None = None
+        m, round_no = margin, 0
+        while True:
+            n = min(k + m, n_items)
+            recs = (
+                self.model.recommendForAllUsers(n)
+                if pending is None
+                else self.model.recommendForUserSubset(pending, n)
+            )
+            cands = recs.select("user_id", F.explode("recommendations").alias("r")).select(
+                "user_id", F.col("r.item_id").alias("item_id"), F.col("r.rating").cast("double").alias("float_score")
+            )
+            w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
+            ranked = self.score(cands, "score").withColumn("rank", F.row_number().over(w).cast("int"))
+            path = f"{base}/round={round_no}"
+            ranked.write.mode("overwrite").parquet(path)
+            ranked = spark.read.parquet(path)
+            per_user = ranked.groupBy("user_id").agg(
+                F.max(F.when(F.col("rank") == k, F.col("score"))).alias("kth"),
+                F.min("float_score").alias("lowest"),
+                F.count(F.lit(1)).alias("n_cand"),
+            )
+            proven = (F.col("n_cand") >= n_items) | (F.col("kth") > F.col("lowest") + F.lit(slack) * F.col("l1"))
+            checked = per_user.join(l1, "user_id").select("user_id", proven.alias("exact"))
+            exact_users = checked.where(F.col("exact")).select("user_id")
+            done.append(ranked.where(F.col("rank") <= k).join(exact_users, "user_id", "left_semi"))
+            pending = checked.where(~F.col("exact")).select("user_id")
+            if n >= n_items or pending.limit(1).count() == 0:
+                break
+            m, round_no = max(4 * m, k), round_no + 1
+        top = done[0]
+        for more in done[1:]:
+            top = top.unionByName(more)
+        return top.select("user_id", "rank", "item_id", "score")
 
 
 def fit_als(
