@@ -6,7 +6,7 @@ every rating row is scored in place (one prediction per row, never a pair-to-pai
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.formatting import shortest_decimal
@@ -186,3 +186,42 @@ def als_implicit_holdout_job(spark: SparkSession, source_dir: str, output: str |
         F.lit(train_rmse).cast("double").alias("train_rmse"),
         _rmse_cols("liked", "score", "test_rmse"),
     )
+
+
+# Bands of a user's training rating count, as (name, lowest count); a band runs up to the next one.
+ACTIVITY_BANDS = [("cold", 0), ("1-2", 1), ("3-9", 3), ("10-99", 10), ("100+", 100)]
+
+
+def _activity_band(n: Column) -> Column:
+    expr = None
+    for name, low in reversed(ACTIVITY_BANDS):
+        expr = F.when(n >= low, F.lit(name)) if expr is None else expr.when(n >= low, F.lit(name))
+    return expr
+
+
+def als_holdout_rmse_by_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hold-out error of the explicit second-export model by the user's training activity.
+
+    One row per band of training rating counts (cold = none, 1-2, 3-9, 10-99, 100+): n_users
+    (distinct test users in the band), n_test (test rows), n_scored (rows whose user and item have
+    factors), test_rmse over the scored rows (null when none). Cold users have no factors, so their
+    rows are counted but never scored. Per-user training counts are one partial-then-final
+    aggregate; they join the test rows on user_id, a shuffle join that adaptive execution splits
+    for heavy users when the count table is too large to broadcast.
+    """
+    model, train, test = _holdout(spark, colon_ratings(spark, source_dir), HOLDOUT)
+    activity = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train"))
+    banded = test.join(activity, "user_id", "left").withColumn("band", _activity_band(F.coalesce("n_train", F.lit(0))))
+    scored = model.score(banded.select("file", "line_no", "user_id", "item_id", "rating"))
+    errors = scored.select("file", "line_no", ((F.col("rating") - F.col("prediction")) ** 2).alias("sq"))
+    rows = banded.join(errors, ["file", "line_no"], "left")
+    per_band = rows.groupBy("band").agg(
+        F.count_distinct("user_id").alias("n_users"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.count("sq").alias("n_scored"),
+        F.sqrt(F.avg("sq")).alias("test_rmse"),
+    )
+    order = spark.createDataFrame([(name, i) for i, (name, _) in enumerate(ACTIVITY_BANDS)], "band string, band_order int")
+    return order.join(per_band, "band", "inner").orderBy("band_order").select(
+        F.col("band").alias("activity"), "n_users", "n_test", "n_scored", "test_rmse"
+    )

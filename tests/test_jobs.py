@@ -342,3 +342,16 @@ def test_top_k_is_exact_with_any_margin(spark, small, margin):
         scores = item_mat @ users[u]
         order = sorted(range(len(item_ids)), key=lambda j: (-scores[j], item_ids[j]))[:10]
         assert [i for _, i in sorted(rows)] == [int(item_ids[j]) for j in order]
+
+
+def test_holdout_rmse_by_activity_adds_up(spark, small, tmp_out):
+    job = recommendation.als_holdout_job(spark, small, tmp_out).first()
+    bands = recommendation.als_holdout_rmse_by_activity(spark, small).collect()
+    names = [b["activity"] for b in bands]
+    assert names == [n for n, _ in recommendation.ACTIVITY_BANDS if n in names]
+    assert sum(b["n_test"] for b in bands) == job["n_test"]
+    assert sum(b["n_scored"] for b in bands) == job["n_test_scored"]
+    cold = [b for b in bands if b["activity"] == "cold"]
+    assert all(b["n_scored"] == 0 and b["test_rmse"] is None for b in cold)
+    sse = sum(b["n_scored"] * b["test_rmse"] ** 2 for b in bands if b["n_scored"])
+    assert math.isclose(math.sqrt(sse / job["n_test_scored"]), job["test_rmse"], rel_tol=1e-9)
