@@ -355,3 +355,37 @@ def test_holdout_rmse_by_activity_adds_up(spark, small, tmp_out):
     assert all(b["n_scored"] == 0 and b["test_rmse"] is None for b in cold)
     sse = sum(b["n_scored"] * b["test_rmse"] ** 2 for b in bands if b["n_scored"])
     assert math.isclose(math.sqrt(sse / job["n_test_scored"]), job["test_rmse"], rel_tol=1e-9)
+
+
+def test_metrics_report_equals_the_jobs_written_outputs(spark, small, tmp_out):
+    report_rows = {(r["job"], r["metric"]): r for r in report.model_metrics_report(spark, small, tmp_out).collect()}
+    assert len(report_rows) == 15
+
+    def rows(job, table):
+        return spark.read.parquet(f"{tmp_out}/{job}/{table}").collect()
+
+    def close(key, value, n):
+        assert math.isclose(report_rows[key]["value"], value, rel_tol=1e-9, abs_tol=1e-12), key
+        assert report_rows[key]["n_rows"] == n, key
+
+    nb = rows("naive_bayes_job", "predictions")
+    close(("naive_bayes_job", "accuracy"), sum(p["label"] == p["prediction"] for p in nb) / len(nb), len(nb))
+    for job in ("bankruptcy_logistic_job", "tree_classifier_job"):
+        p = rows(job, "predictions")
+        close((job, "test_error"), sum(r["label"] != r["prediction"] for r in p) / len(p), len(p))
+    p = rows("tree_regressor_job", "predictions")
+    close(("tree_regressor_job", "test_mse"), sum((r["label"] - r["prediction"]) ** 2 for r in p) / len(p), len(p))
+    pairs = rows("linear_models_job", "predictions")
+    for method in ("linear", "ridge", "lasso"):
+        mine = [r for r in pairs if r["method"] == method]
+        rmse = math.sqrt(sum((r["label"] - r["prediction"]) ** 2 for r in mine) / len(mine))
+        close(("linear_models_job", f"test_rmse_{method}"), rmse, len(mine))
+    a = rows("kmeans_job", "assignments")
+    close(("kmeans_job", "cost"), sum(r["distance_sq"] for r in a), len(a))
+    p = rows("als_holdout_job", "test_predictions")
+    close(("als_holdout_job", "test_rmse"), math.sqrt(sum((r["rating"] - r["prediction"]) ** 2 for r in p) / len(p)), len(p))
+    p = rows("als_implicit_holdout_job", "test_scores")
+    close(("als_implicit_holdout_job", "test_rmse"), math.sqrt(sum((r["liked"] - r["score"]) ** 2 for r in p) / len(p)), len(p))
+    n_baskets = len(rows("fpgrowth_job", "baskets"))
+    close(("fpgrowth_job", "n_itemsets"), len(rows("fpgrowth_job", "itemsets")), n_baskets)
+    close(("fpgrowth_job", "n_rules"), len(rows("fpgrowth_job", "rules")), n_baskets)
