@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import ingest as ing
 from tablelearn.operators.split import assign_split
-from tablelearn.plans.common import parse_table
+from tablelearn.plans.common import parse_table, write_and_read
+from tablelearn.session import scratch_dir
 from tablelearn.sources.tables import read_table
 
 # Training fraction of each labeled data set's keyed split.
@@ -268,3 +269,53 @@ def quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     keeps a dominant reason to one partial row per task.
     """
     return reduce(DataFrame.unionByName, [_reasons_of(spark, source_dir, t) for t in REASON_TABLES + ["probe_lines"]])
+
+
+SAMPLES_PER_REASON = 3
+
+
+def smallest_per_group(df: DataFrame, groups: list[str], order: list[str], k: int) -> DataFrame:
+    """The k rows with the smallest ``order`` values in every group, with their rank (1 = smallest).
+
+    Done as k rounds of a grouped ``min`` over a struct (partial on every task, so a group holding
+    most of the rows never sits in one task), each round excluding the rows already picked; the
+    picks are at most k rows per group, so they are broadcast to the exclusion. ``order`` must
+    identify a row within its group; keys are matched null-safely.
+    """
+    keys = groups + order
+    others = [c for c in df.columns if c not in keys]
+    picked: DataFrame | None = None
+    for rank in range(1, k + 1):
+        rest = df
+        if picked is not None:
+            seen = F.broadcast(picked.select(*[F.col(c).alias(f"_seen_{c}") for c in keys]))
+            match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in keys])
+            rest = df.join(seen, match, "left_anti")
+        best = rest.groupBy(*groups).agg(F.min(F.struct(*order, *others)).alias("_m"))
+        chosen = best.select(*groups, *[F.col(f"_m.{c}").alias(c) for c in order + others], F.lit(rank).alias("rank"))
+        picked = chosen if picked is None else picked.unionByName(chosen)
+    return picked
+
+
+def quarantine_samples(spark: SparkSession, source_dir: str, k: int = SAMPLES_PER_REASON) -> DataFrame:
+    """table_name, reason, rank, file, line_no, value: the first k rejected lines (by file, then
+    line number) of every table and reject reason, so a reader sees what each rule rejects.
+
+    Probe requests are keyed by request_id instead (file is null and line_no holds the id).
+    """
+    parts = []
+    for table in REASON_TABLES + ["probe_lines"]:
+        if table == "probe_lines":
+            parsed = ing.parse_probes(read_table(spark, source_dir, table)).select(
+                F.lit(None).cast("string").alias("file"), F.col("request_id").alias("line_no"), "value", "reason"
+            )
+        else:
+            parsed = ing.PARSERS[table](ing.distinct_lines(read_table(spark, source_dir, table)))
+        rejected = parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped")).select(
+            F.lit(table).alias("table_name"), "reason", "file", "line_no", "value"
+        )
+        parts.append(rejected)
+    # the rejected lines are read k times; a written copy in the shared folder keeps the parse to once
+    rejected = write_and_read(spark, reduce(DataFrame.unionByName, parts), scratch_dir(spark, "quarantine-samples"))
+    samples = smallest_per_group(rejected, ["table_name", "reason"], ["file", "line_no"], k)
+    return samples.select("table_name", "reason", "rank", "file", "line_no", "value")

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelearn.operators import ingest as ingest_ops
 from tablelearn.operators.store import LineStore
 from tablelearn.operators.split import train_test_split
 from tablelearn.plans import (
@@ -389,3 +390,22 @@ def test_metrics_report_equals_the_jobs_written_outputs(spark, small, tmp_out):
     n_baskets = len(rows("fpgrowth_job", "baskets"))
     close(("fpgrowth_job", "n_itemsets"), len(rows("fpgrowth_job", "itemsets")), n_baskets)
     close(("fpgrowth_job", "n_rules"), len(rows("fpgrowth_job", "rules")), n_baskets)
+
+
+def test_quarantine_samples_are_the_first_rejected_lines(spark, data_dir):
+    source = f"{data_dir}/odd"
+    got: dict[tuple, list] = {}
+    for r in summaries.quarantine_samples(spark, source).collect():
+        got.setdefault((r["table_name"], r["reason"]), []).append((r["rank"], r["file"], r["line_no"], r["value"]))
+    want: dict[tuple, list] = {}
+    for table in summaries.REASON_TABLES:
+        parsed = ingest_ops.PARSERS[table](ingest_ops.distinct_lines(spark.read.parquet(f"{source}/{table}.parquet")))
+        for r in parsed.where("reason is not null and reason != 'skipped'").collect():
+            want.setdefault((table, r["reason"]), []).append((r["file"], r["line_no"], r["value"]))
+    probes = ingest_ops.parse_probes(spark.read.parquet(f"{source}/probe_lines.parquet"))
+    for r in probes.where("reason is not null").collect():
+        want.setdefault(("probe_lines", r["reason"]), []).append((None, r["request_id"], r["value"]))
+    assert set(got) == set(want)
+    for key, lines in want.items():
+        first = sorted(lines, key=lambda t: (t[0] or "", t[1]))[: summaries.SAMPLES_PER_REASON]
+        assert sorted(got[key]) == [(i + 1, *t) for i, t in enumerate(first)], key
