@@ -409,3 +409,22 @@ def test_quarantine_samples_are_the_first_rejected_lines(spark, data_dir):
     for key, lines in want.items():
         first = sorted(lines, key=lambda t: (t[0] or "", t[1]))[: summaries.SAMPLES_PER_REASON]
         assert sorted(got[key]) == [(i + 1, *t) for i, t in enumerate(first)], key
+
+
+def test_streams_resume_from_saved_state_when_copies_arrive_later(spark, small, tmp_path):
+    folder = tmp_path / "src" / "rating_lines.parquet"
+    folder.mkdir(parents=True)
+    shutil.copy(os.path.join(small, "rating_lines.parquet"), folder / "part-0.parquet")
+    src = str(tmp_path / "src")
+    typed_out, summary_out = str(tmp_path / "typed"), str(tmp_path / "summary")
+    first = streaming.stream_ingest_ratings(spark, src, typed_out).count()
+    first_summary = streaming.stream_rating_summary(spark, src, summary_out).first()
+    # the same file delivered again after the jobs stopped
+    shutil.copy(os.path.join(small, "rating_lines.parquet"), folder / "part-1.parquet")
+    again = streaming.stream_ingest_ratings(spark, src, typed_out)
+    again_summary = streaming.stream_rating_summary(spark, src, summary_out).first()
+    batch = ingest.ingest_ratings(spark, small, str(tmp_path / "batch"))
+    assert again.count() == first == batch.count()
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in batch.collect())
+    assert tuple(again_summary) == tuple(first_summary)
+    assert len(os.listdir(os.path.join(typed_out, "typed"))) >= 2
