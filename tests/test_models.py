@@ -11,7 +11,7 @@ from tablelearn.operators.linear import DivergenceError, fit_gradient_descent, f
 from tablelearn.operators.logistic import encode_qualitative, fit_logistic
 from tablelearn.operators.metrics import accuracy, error_rate, mse, rmse
 from tablelearn.operators.naive_bayes import fit_naive_bayes
-from tablelearn.operators.patterns import association_rules, fit_fpgrowth, frequent_itemsets, rule_lines
+from tablelearn.operators.patterns import association_rules, fit_fpgrowth, frequent_itemsets, mine_itemsets, rule_lines
 from tablelearn.operators.trees import fit_tree
 from tablelearn.operators.split import assign_split, train_test_split
 
@@ -151,3 +151,28 @@ def test_keyed_split_is_partition_independent(spark):
     train, test = train_test_split(spark.createDataFrame(rows, "file string, line_no bigint"), 0.6)
     assert train.count() + test.count() == 500
     assert train.join(test, ["file", "line_no"]).count() == 0
+
+
+def test_subset_mining_small_case(spark):
+    baskets = spark.createDataFrame([(["a", "b", "c"],), (["a", "b"],), (["a", "b", "d"],), (["a", "b", "c"],), (["a", "c"],)], "items array<string>")
+    model = mine_itemsets(baskets, 0.5, 0.8)
+    got = {tuple(r["items"]): r["freq"] for r in frequent_itemsets(model).collect()}
+    assert got == {("a",): 5, ("b",): 4, ("c",): 3, ("a", "b"): 4, ("a", "c"): 3}
+    rules = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"] for r in association_rules(model).collect()}
+    assert rules == {(("b",), ("a",)): 1.0, (("c",), ("a",)): 1.0, (("a",), ("b",)): 0.8}
+    empty = spark.createDataFrame([(["a"],), (["a"],), ([],), ([],), ([],)], "items array<string>")
+    assert frequent_itemsets(mine_itemsets(empty, 0.5, 0.8)).count() == 0
+
+
+@pytest.mark.parametrize("support", [0.5, 0.3, 0.1])
+def test_subset_mining_equals_fpgrowth(spark, data_dir, support):
+    from tablelearn.operators.ingest import ingest_baskets
+
+    baskets = ingest_baskets(spark.read.parquet(f"{data_dir}/sf0.01/basket_lines.parquet")).select("items")
+    exact = mine_itemsets(baskets, support, 0.6)
+    fallback = mine_itemsets(baskets, support, 0.6, max_subset_items=0)
+    assert sorted(tuple(r) for r in frequent_itemsets(exact).collect()) == sorted(tuple(r) for r in frequent_itemsets(fallback).collect())
+    want = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"] for r in association_rules(fit_fpgrowth(baskets, support, 0.6)).collect()}
+    got = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"] for r in association_rules(exact).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in got)
