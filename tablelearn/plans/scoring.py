@@ -8,6 +8,7 @@ projection chosen by its model name: no join, no Python.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,15 +48,32 @@ class ProbeModels:
         return requests.select("request_id", "model", self.prediction().alias("prediction"))
 
 
-def write_models(spark: SparkSession, source_dir: str, out: str) -> None:
-    """Fit every probe model from its table and write its parameter table under ``out``."""
+def _write_naive_bayes(spark: SparkSession, source_dir: str, out: str) -> None:
     write_table(naive_bayes.naive_bayes_parameters(spark, source_dir), f"{out}/naive_bayes")
+
+
+def _write_kmeans(spark: SparkSession, source_dir: str, out: str) -> None:
     write_table(clustering.kmeans_centers(spark, source_dir), f"{out}/kmeans")
+
+
+def _write_linear(spark: SparkSession, source_dir: str, out: str) -> None:
     fits, _, _ = regression.fit_from_source(spark, source_dir)
     for method in LINEAR_METHODS:
         write_table(fits[method].coefficient_table(spark), f"{out}/{method}")
 
 
+def write_models(spark: SparkSession, source_dir: str, out: str) -> None:
+    """Fit every probe model from its table and write its parameter table under ``out``.
+
+    The three fits read different tables and are independent, so they are submitted at once from
+    separate threads and share the cluster.
+    """
+    writers = (_write_naive_bayes, _write_kmeans, _write_linear)
+    with ThreadPoolExecutor(max_workers=len(writers)) as pool:
+        for done in [pool.submit(w, spark, source_dir, out) for w in writers]:
+            done.result()
+
+
 def load_models(spark: SparkSession, out: str) -> ProbeModels:
     """Load the written model tables (each is model-sized)."""
     nb = NaiveBayesModel.from_parameters(spark.read.parquet(f"{out}/naive_bayes"))
