@@ -6,6 +6,8 @@ every rating row is scored in place (one prediction per row, never a pair-to-pai
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,19 +83,29 @@ def recommendation_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def als_recommend_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
-    """Whole job: writes factors, training error and recommendation tables; returns the top-k rows."""
+    """Whole job: writes factors, training error and recommendation tables; returns the top-k rows.
+
+    After the fit, the three outputs depend only on the model and the written ratings, so they are
+    produced concurrently from separate threads.
+    """
     out = output_dir(spark, "als_recommend_job", output)
     rows = ingest_table(spark, source_dir, "rating_lines", f"{out}/ratings")
     model = fit_als(rows, **EXPLICIT)
-    write_table(model.factors(), f"{out}/factors")
-    scored = model.score(rows)
-    write_table(
-        scored.agg(F.count(F.lit(1)).alias("n_ratings"), F.avg((F.col("rating") - F.col("prediction")) ** 2).alias("train_mse")),
-        f"{out}/train_mse",
+    train_mse = model.score(rows).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg((F.col("rating") - F.col("prediction")) ** 2).alias("train_mse")
     )
-    recs = write_and_read(spark, model.recommend(TOP_K), f"{out}/recommendations")
-    write_table(format_recommendations(recs), f"{out}/recommendation_lines")
-    return recs
+
+    def write_recommendations() -> DataFrame:
+        recs = write_and_read(spark, model.recommend(TOP_K), f"{out}/recommendations")
+        write_table(format_recommendations(recs), f"{out}/recommendation_lines")
+        return recs
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        recs = pool.submit(write_recommendations)
+        others = [pool.submit(write_table, model.factors(), f"{out}/factors"), pool.submit(write_table, train_mse, f"{out}/train_mse")]
+        for done in others:
+            done.result()
+        return recs.result()
 
 
 # -- hold-out evaluation on the second export ----------------------------------------------------
