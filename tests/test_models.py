@@ -176,3 +176,19 @@ def test_subset_mining_equals_fpgrowth(spark, data_dir, support):
     got = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"] for r in association_rules(exact).collect()}
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in got)
+
+
+def test_smallest_per_group_handles_hot_groups_and_null_keys(spark):
+    from tablelearn.plans.summaries import smallest_per_group
+
+    # one group holds most rows, one key column is null in a whole group, one group has one row
+    rows = [("hot", f"f{i % 7}", i, f"v{i}") for i in range(500)]
+    rows += [("nulls", None, i, f"n{i}") for i in (9, 3, 5, 1)]
+    rows += [("single", "f0", 42, "only")]
+    df = spark.createDataFrame(rows, "g string, file string, line_no long, value string").repartition(8)
+    got = sorted(tuple(r) for r in smallest_per_group(df, ["g"], ["file", "line_no"], 3).collect())
+    want = []
+    for g in ("hot", "nulls", "single"):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] or "", r[2]))[:3]
+        want += [(g, r[1], r[2], r[3], i + 1) for i, r in enumerate(mine)]
+    assert got == sorted(want)
