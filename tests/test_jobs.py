@@ -88,6 +88,18 @@ def test_kmeans_job_laws(spark, small, tmp_out):
     assert cost["wssse"] <= float(((x - x.mean(axis=0)) ** 2).sum())
 
 
+def test_kmeans_cost_by_k_laws(spark, small):
+    rows = clustering.kmeans_cost_by_k(spark, small).orderBy("k").collect()
+    x = np.array([p["features"] for p in parse_table(spark, small, "point_lines").accepted.collect()])
+    total = float(((x - x.mean(axis=0)) ** 2).sum())
+    assert [r["k"] for r in rows] == list(range(1, 7))
+    assert all(r["n_points"] == len(x) for r in rows)
+    assert math.isclose(rows[0]["wssse"], total, rel_tol=1e-9)
+    assert all(r["wssse"] <= total * (1 + 1e-9) for r in rows)
+    two = clustering.kmeans_cost(spark, small).first()["wssse"]
+    assert math.isclose(rows[1]["wssse"], two, rel_tol=1e-9)
+
+
 def test_logistic_gradient_is_zero_at_the_weights(spark, small):
     weights = np.array([r["weight"] for r in logistic.logistic_weights(spark, small).orderBy("feature_idx").collect()])
     train, _ = train_test_split(logistic.encoded_assessments(spark, small), logistic.TRAIN_FRACTION)
