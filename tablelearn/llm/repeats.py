@@ -8,10 +8,11 @@ those that can matter:
    equal strings of ``length`` bytes have a pair of cover positions at the same distance from their
    starts, so a string none of whose cover positions shares its name is unique.
 2. Around positions that do share it, the whole surroundings are named and sorted: where they occur
-   again as a whole, as inside copies, every string in them repeats, and only the first of the copies
-   goes on to the next step, to stand for all.
-3. The strings that are left, near the ends of copies and in first copies, are named and sorted one by
-   one.
+   again as a whole, as inside copies, every string in them repeats.
+3. Positions whose surroundings are unique stand near the ends of copies. Their names tell which of the
+   other positions may hold a match for the strings there.
+4. Only the strings around these positions are named and sorted one by one; of copies whose surroundings
+   repeat, the first stands for all.
 
 Names are 64-bit hashes in place of ranks, as only equality counts. No bucket grows with the number of
 copies of a passage, since each part of the corpus sends a name once.
@@ -41,7 +42,7 @@ COVERS = {
 
 UNIQUE, FIRST, LATER = 0, 1, 2
 #: Bytes of a name that travel beside its bucket. The first level only narrows down, so fewer will do.
-WIDTH = {1: 4, 2: 8, 3: 7}
+WIDTH = {1: 4, 2: 8, 4: 7}
 
 
 class Part:
@@ -58,41 +59,51 @@ class Part:
 
     def question(self, level: int) -> list[bytes]:
         """Names of the current level for each bucket; shared() reads the answers to them."""
+        reach = self.length - self.cycle + 1
         if level == 1:
             cover = np.isin(np.arange(self.cycle), COVERS[self.cycle])
             at = np.arange(len(self.data))
-            reach = self.length - self.cycle + 1
             self.at = np.flatnonzero(cover[(at - self.begin) % self.cycle] & (at + reach <= self.end))
             names = self.names.of(self.at, self.at + reach)
         elif level == 2:
             low = np.maximum(self.at - self.cycle + 1, self.begin[self.at])
             high = np.minimum(self.at + self.length, self.end[self.at])
             long = high - low >= self.length
-            self.touched = self._marked(low[long], np.minimum(self.at, high - self.length)[long] + 1)
-            self.at, low, self.high = self.at[long], low[long], high[long]
-            self.low = low
-            names = mixed(self.names.of(low, self.high) + (self.at - low).astype(np.uint64), 1)
+            self.at, self.low, self.high = self.at[long], low[long], high[long]
+            names = mixed(self.names.of(self.low, self.high) + (self.at - self.low).astype(np.uint64), 1)
+        elif level == 3:
+            names = self.names.of(self.at, self.at + reach)
         else:
-            last = self.high - self.length + 1
-            self.known = self._marked(self.low, last)
-            self.at = np.flatnonzero(self.touched & ~self._marked(self.low[self.later], last[self.later]))
+            self.at = np.flatnonzero(self.open)
             names = self.names.of(self.at, self.at + self.length)
         self.distinct, first, self.which, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
-        self.first = np.zeros(len(names), bool)
-        self.first[first] = True
         self.twice = count > 1
+        raw = self.distinct.view(np.uint8).reshape(-1, 8)
+        if level == 2:
+            self.first = np.zeros(len(names), bool)
+            self.first[first] = True
+        if level == 3:
+            alone = np.bincount(self.which, ~self.again, len(self.distinct)) > 0
+            raw = np.concatenate([raw[:, : WIDTH[1]], alone.astype(np.uint8)[:, None]], 1)
+        else:
+            raw = np.ascontiguousarray(raw[:, : WIDTH[level]])
         bounds = dealing.slices(self.distinct, self.buckets)
-        raw = np.ascontiguousarray(self.distinct.view(np.uint8).reshape(-1, 8)[:, : WIDTH[level]])
         return [raw[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
     def shared(self, level: int, answer: bytes) -> None:
-        """Keeps the positions whose names occur elsewhere."""
+        """Takes in the answers to the question of a level."""
         order = np.frombuffer(answer, np.uint8)
         keep = ((order != UNIQUE) | self.twice)[self.which]
-        self.at = self.at[keep]
         if level == 2:
-            self.low, self.high = self.low[keep], self.high[keep]
-            self.later = ((order == LATER)[self.which] | ~self.first)[keep]
+            last = self.high - self.length + 1
+            later = keep & ((order == LATER)[self.which] | ~self.first)
+            self.again, self.known = keep, self._marked(self.low[keep], last[keep])
+            self.open = ~self._marked(self.low[later], last[later])
+        elif level == 3:
+            near = (order != UNIQUE)[self.which]
+            self.open &= self._marked(self.low[near], np.minimum(self.at, self.high - self.length)[near] + 1)
+        else:
+            self.at = self.at[keep]
 
     def _marked(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """True where one of the ranges start:stop lies."""
@@ -100,7 +111,7 @@ class Part:
         return np.cumsum(np.bincount(start, minlength=n) - np.bincount(stop, minlength=n))[:-1] > 0
 
     def removed(self) -> np.ndarray:
-        """True for each byte to remove, after all three levels."""
+        """True for each byte to remove, after all four levels."""
         start = np.concatenate([self.at, np.flatnonzero(self.known)])
         return self._marked(start, start + self.length)
 
@@ -121,6 +132,20 @@ def _places(questions: list[bytes], width: int) -> list[bytes]:
     return [flag[a:b].tobytes() for a, b in zip(stops[:-1], stops[1:])]
 
 
+def _alone(questions: list[bytes]) -> list[bytes]:
+    """One byte for each packed name of the third level: UNIQUE unless some question has it with
+    unique surroundings."""
+    width = WIDTH[1] + 1
+    raw = np.frombuffer(b"".join(questions), np.uint8).reshape(-1, width)
+    names = np.ascontiguousarray(raw[:, : WIDTH[1]]).view(np.uint32).ravel()
+    flag = np.where(np.isin(names, names[raw[:, -1] > 0]), FIRST, UNIQUE).astype(np.uint8)
+    stops = np.cumsum([0, *(len(q) // width for q in questions)])
+    return [flag[a:b].tobytes() for a, b in zip(stops[:-1], stops[1:])]
+
+
+ANSWERS = {1: lambda q: _places(q, WIDTH[1]), 2: lambda q: _places(q, WIDTH[2]), 3: _alone, 4: lambda q: _places(q, WIDTH[4])}
+
+
 def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text", as_text: bool = False) -> DataFrame:
     """The table with repeated passages removed from its texts, and a column ``repeats``.
 
@@ -138,7 +163,8 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
     grouped = texts.groupBy("part")
 
     def known(table: pa.Table, answers: pa.Table | None, levels: int) -> Part:
-        part = Part(table["text"], length, buckets)
+        # Rows of a part may arrive in any order, but each level has to find them in the same one.
+        part = Part(table.sort_by("text")["text"], length, buckets)
         for level in range(1, levels + 1):
             part.question(level)
             part.shared(level, dealing.received(answers, level))
@@ -158,7 +184,8 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
         return ask
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        part = known(table, answers, 3)
+        table = table.sort_by("text")
+        part = known(table, answers, 4)
         gone = part.removed()
         start, stop = runs(gone, part.offsets)
         bounds = np.searchsorted(start, part.offsets)
@@ -171,10 +198,10 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
         kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
         return pa.table({"row": table["row"], "text": pa.array(kept, pa.string() if as_text else pa.binary()), "repeats": pa.array(spans, kind)})
 
-    answers = dealing.answered(grouped.applyInArrow(first, dealing.QUESTIONS), lambda q: _places(q, WIDTH[1]))
-    for level in (2, 3):
+    answers = dealing.answered(grouped.applyInArrow(first, dealing.QUESTIONS), ANSWERS[1])
+    for level in (2, 3, 4):
         asked = grouped.cogroup(answers.groupBy("part")).applyInArrow(further(level), dealing.QUESTIONS)
-        answers = dealing.answered(asked, lambda q, width=WIDTH[level]: _places(q, width))
+        answers = dealing.answered(asked, ANSWERS[level])
     row = texts.schema["row"].dataType.simpleString()
     schema = f"row {row}, text {'string' if as_text else 'binary'}, repeats struct<n_bytes: bigint, n_removed: bigint, spans: array<struct<start: bigint, stop: bigint>>>"
     result = grouped.cogroup(answers.groupBy("part")).applyInArrow(cut, schema)
