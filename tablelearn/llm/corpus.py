@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm import benchmark, packing, quality, repeats, simhash
+from tablelearn.llm import benchmark, language_model, licenses, neighbours, packing, quality, repeats, shards, simhash
 from tablelearn.llm.tokens import vocabulary_path
 from tablelearn.plans.common import write_and_read
 from tablelearn.session import scratch_dir, table_path
@@ -59,3 +59,37 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
     cut = repeats.without_repeats(docs, length=200)
     return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", F.size("repeats.spans").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much more each document reads like those labelled good than like the whole corpus."""
+    good = read(spark, source_dir, "labels").where("quality = 1").select("doc_id")
+    return language_model.loss_difference(read(spark, source_dir, "documents"), good, vocabulary_path())
+
+
+def token_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes all documents' tokens in training order to the shared folder and returns their places."""
+    return shards.write_shards(read(spark, source_dir, "documents"), scratch_dir(spark, "token-shards"), vocabulary_path())
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License notices of every document. The score is 1 with a notice that tells the version or the
+    terms, one half with the mere name of a license, else 0."""
+    found = licenses.license_notices(read(spark, source_dir, "documents"))
+    phrases = F.filter("notices", lambda n: n["phrase"])
+    starts = F.transform(phrases, lambda n: n["start"])
+
+    def labels(of: F.Column) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda n: n["label"]))), ",")
+
+    score = F.when(F.exists("notices", lambda n: ~n["phrase"]), 1.0).when(F.size("notices") > 0, 0.5).otherwise(0.0)
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("notices")).alias("labels"), score.alias("score"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read(spark, source_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

@@ -12,10 +12,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 4_000_000
+PART_BYTES = 3_000_000
 #: Parts whose names one bucket holds, on average.
 BUCKET_PARTS = 4
 
@@ -29,9 +29,15 @@ def parts_of(docs: DataFrame, text: str, part_bytes: int = PART_BYTES) -> int:
 
 
 def dealt(docs: DataFrame, parts: int, key: str, text: str) -> DataFrame:
-    """Columns part, row (all columns but the text, as one) and text. Rows without a key are spread by their text."""
-    rest = [c for c in docs.columns if c != text]
-    return docs.select(F.pmod(F.xxhash64(key, F.octet_length(text)), F.lit(parts)).alias("part"), F.struct(*rest).alias("row"), F.col(text).alias("text"))
+    """Columns part, row (all columns but the text, as one) and text. Rows without a key are spread by their length."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    part = F.coalesce(part_of(F.col(key), parts), part_of(F.octet_length(text), parts), F.lit(0))
+    return docs.select(part.alias("part"), F.struct(*rest).alias("row"), F.col(text).alias("text"))
+
+
+def part_of(key: Column, parts: int) -> Column:
+    """The part in which rows with a key are, null for a null key."""
+    return F.when(key.isNotNull(), F.pmod(F.xxhash64(key.cast("string")), F.lit(parts)))
 
 
 def buckets_of(parts: int) -> int:
