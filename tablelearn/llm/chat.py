@@ -17,7 +17,7 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: The template's own marks, and those of other common templates, which tokenizers may know too.
 _CONTROL = r"([<\[])(\\*)(\|im_start\|>|\|im_sep\|>|\|im_end\|>|/?s>|/?INST\]|</?SYS>>)"
 _ESCAPED = _CONTROL.replace(r"(\\*)", r"\\(\\*)")
-_MARKS = r"<\|im_start\|>|<\|im_sep\|>|<\|im_end\|>"
+_MARKS = r"[<\[](?:\|im_start\|>|\|im_sep\|>|\|im_end\|>|/?s>|/?INST\]|</?SYS>>)"
 #: Turns that are put together before whole conversations are.
 BLOCK = 64
 
@@ -36,7 +36,8 @@ def rendered(role: Column, text: Column) -> Column:
 
 def parsed(formatted: Column) -> Column:
     """Turns of a formatted text, as an array of (role, text)."""
-    turns = F.slice(F.split(formatted, r"<\|im_start\|>"), 2, 2**31 - 1)
+    turns = F.split(formatted, r"<\|im_start\|>")
+    turns = F.slice(turns, F.lit(2), F.size(turns))
     return F.transform(turns, lambda t: F.transform(F.array(F.split(t, _MARKS)), lambda x: F.struct(unescaped(x[0]).alias("role"), unescaped(x[1]).alias("text")))[0])
 
 

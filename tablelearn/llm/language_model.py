@@ -60,7 +60,7 @@ def loss_difference(docs: DataFrame, domain: DataFrame, vocabulary: str, key: st
     ``domain`` lists the keys of the documents that the domain model learns from, in its first column;
     both models count whole texts. Losses are means per token in nats, and score is corpus_loss -
     domain_loss: the higher, the more like the domain. A text without tokens, empty or null, has losses
-    and score 0. Repeated rows count and are scored each; null keys never belong to the domain. With an
+    and score 0. Documents of the domain are scored by a model that has counted them too. Repeated rows count and are scored each; null keys never belong to the domain. With an
     empty domain its loss is that of a uniform guess.
     """
     parts = dealing.parts_of(docs, text)
