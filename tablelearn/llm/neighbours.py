@@ -2,8 +2,8 @@
 
 Vectors are extended by one component that gives all of them the same length, which makes the largest
 inner product the smallest distance. A table cuts the space by a few random projections into cells.
-Where a neighbour at a given distance lies relative to a query is normally distributed along each
-projection, so each cell has a chance to hold it; cells are visited from the likeliest on until the
+A neighbour's projection is normally distributed around a point that the query's own projection and
+the neighbour's usual distance give, so each cell has a chance to hold it; cells are visited from the likeliest on until the
 wanted share of neighbours is expected to be found over all tables. Candidates of all tables are merged and
 ranked by exact inner products.
 
@@ -58,7 +58,8 @@ class Index:
         norm = np.maximum(np.sqrt((q**2).sum(1)), 1e-300)
         q = np.concatenate([q / norm[:, None] * self.longest, np.zeros((len(q), 1))], 1)
         at = np.einsum("nd,tpd->tpn", q, self.directions)
-        edge = (self.borders[:, :, :, None] - at[:, :, None, :]) / max(self.distance, 1e-300)
+        cosine = 1 - self.distance**2 / (2 * self.longest**2)
+        edge = (self.borders[:, :, :, None] - cosine * at[:, :, None, :]) / (self.longest * sqrt(max(1e-12, 1 - cosine**2)))
         below = np.vectorize(lambda z: 0.5 * (1 + erf(z / sqrt(2))))(edge)
         below = np.concatenate([np.zeros_like(below[:, :, :1]), below, np.ones_like(below[:, :, :1])], 2)
         chance = np.diff(below, axis=2)  # table, projection, cell of the projection, query

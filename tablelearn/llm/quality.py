@@ -117,8 +117,8 @@ def quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key:
 
     kind = rows.schema["key"].dataType.simpleString()
     found = joined.mapInArrow(measure, f"key {kind}, good boolean, x array<double>").toArrow().sort_by("key")
-    x = np.array(found["x"].to_pylist(), float).reshape(found.num_rows, -1)
-    return fit(x if x.size else features(pa.array([""]))[:0], found["good"].to_numpy(zero_copy_only=False).astype(bool))
+    x = np.array(found["x"].to_pylist(), float) if found.num_rows else features(pa.array([""]))[:0]
+    return fit(x, found["good"].to_numpy(zero_copy_only=False).astype(bool))
 
 
 def scored(docs: DataFrame, model: Preference, text: str = "text") -> DataFrame:
