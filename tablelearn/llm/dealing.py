@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 3_000_000
+PART_BYTES = 2_000_000
 #: Parts whose names one bucket holds, on average.
 BUCKET_PARTS = 4
 

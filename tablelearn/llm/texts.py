@@ -38,7 +38,7 @@ def flat_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(column: pa.Array | pa.ChunkedArray, most_bytes: int = 2_000_000):
+def blocks(column: pa.Array | pa.ChunkedArray, most_bytes: int = 1_000_000):
     """Slices (start, stop) of a text column holding about ``most_bytes`` each, one text at least."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False) if len(column) else np.zeros(0, int)
     start, held = 0, 0
