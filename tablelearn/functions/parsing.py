@@ -8,7 +8,7 @@ build the checks on that column.
 
 Splitting follows the rules of the line formats: a line is split on a literal separator, trailing
 empty pieces are dropped and inner empty pieces are kept (``"a  b "`` split on a space gives
-``["a", "", "b"]``).
+``["a", "", "b"]``). Patterns end in ``\\z``, since ``$`` would also match before a final line break.
 """
 
 from __future__ import annotations
@@ -33,23 +33,23 @@ def col(c: str | Column) -> Column:
 def split_keep_inner(value: str | Column, sep: str) -> Column:
     """Split on a literal separator, dropping trailing empty pieces and keeping inner ones."""
     q = re.escape(sep)
-    stripped = F.regexp_replace(col(value), f"(?:{q})+$", "")
+    stripped = F.regexp_replace(col(value), rf"(?:{q})+\z", "")
     return F.split(stripped, q, -1)
 
 
 def trim_ws(value: str | Column) -> Column:
     """Remove leading and trailing white space (any character with code <= 0x20)."""
-    return F.regexp_replace(col(value), f"^{WS}+|{WS}+$", "")
+    return F.regexp_replace(col(value), rf"^{WS}+|{WS}+\z", "")
 
 
 def trim_spaces(value: str | Column) -> Column:
     """Remove leading and trailing space characters only."""
-    return F.regexp_replace(col(value), "^ +| +$", "")
+    return F.regexp_replace(col(value), r"^ +| +\z", "")
 
 
 def is_decimal(piece: str | Column, allow_ws: bool = False) -> Column:
     """True when the piece is a decimal number (optionally surrounded by white space)."""
-    pattern = f"^{WS}*{DECIMAL}{WS}*$" if allow_ws else f"^{DECIMAL}$"
+    pattern = rf"^{WS}*{DECIMAL}{WS}*\z" if allow_ws else rf"^{DECIMAL}\z"
     return F.coalesce(col(piece).rlike(pattern), F.lit(False))
 
 
@@ -73,12 +73,12 @@ def to_int32(piece: str | Column) -> Column:
     The pattern admits only sign and digits; the cast returns null when the value overflows 32 bits.
     """
     p = col(piece)
-    return F.when(p.rlike(f"^{INTEGER}$"), p.try_cast("int"))
+    return F.when(p.rlike(rf"^{INTEGER}\z"), p.try_cast("int"))
 
 
 def all_decimal(pieces: str | Column, allow_ws: bool = False) -> Column:
     """True when every element of an array of strings is a decimal number."""
-    pattern = f"^{WS}*{DECIMAL}{WS}*$" if allow_ws else f"^{DECIMAL}$"
+    pattern = rf"^{WS}*{DECIMAL}{WS}*\z" if allow_ws else rf"^{DECIMAL}\z"
     return F.forall(col(pieces), lambda p: F.coalesce(p.rlike(pattern), F.lit(False)))
 
 

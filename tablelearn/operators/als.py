@@ -24,6 +24,9 @@ from tablelearn.session import scratch_dir
 # are about 60 bytes a row, so the bound keeps a broadcast under roughly 120 MB).
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Blocks of users and of items that the factorisation works on.
+BLOCKS = 8
+
 # Extra single-precision candidates per user that the top-k re-ranks in double precision.
 RERANK_MARGIN = 10
 # Unit roundoff of single precision, the arithmetic of the blocked top-k.
@@ -32,8 +35,7 @@ FLOAT_EPS = 2.0**-24
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking the row count against ``max_rows``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def dot(a: str | Column, b: str | Column) -> Column:
@@ -140,11 +142,10 @@ def fit_als(
     alpha: float = 1.0,
     seed: int = 11,
     rating_col: str = "rating",
-    blocks: int | None = None,
+    blocks: int = BLOCKS,
 ) -> FactorModel:
-    """Explicit or implicit-feedback ALS; the block count defaults to the session parallelism."""
-    spark = ratings.sparkSession
-    n_blocks = blocks or max(1, int(spark.sparkContext.defaultParallelism))
+    """Explicit or implicit-feedback ALS. The start values depend on the number of blocks, so it is a
+    parameter of the model and not taken from the cluster's size; raise it for larger inputs."""
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -157,8 +158,8 @@ def fit_als(
         coldStartStrategy="drop",
         nonnegative=False,
         seed=seed,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         checkpointInterval=10,
     )
     return FactorModel(als.fit(ratings.select("user_id", "item_id", rating_col)))

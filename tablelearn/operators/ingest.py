@@ -126,7 +126,7 @@ def colon_pieces(value: str | Column = "value") -> Column:
 def colon_event_seconds(value: str | Column = "value") -> Column:
     """Event time of a second-export line: its fourth piece when that is a plain integer."""
     p = _piece(colon_pieces(value), 3)
-    return F.when(p.rlike("^[+-]?[0-9]+$"), p.try_cast("long"))
+    return F.when(p.rlike(r"^[+-]?[0-9]+\z"), p.try_cast("long"))
 
 
 def parse_colon_ratings(lines: DataFrame) -> DataFrame:
@@ -136,13 +136,21 @@ def parse_colon_ratings(lines: DataFrame) -> DataFrame:
     return typed.select(*lines.columns, "user_id", "item_id", "rating", reason.alias("reason"))
 
 
-def distinct_colon_lines(lines: DataFrame) -> DataFrame:
-    """Repeated second-export lines: keep the earliest known arrival (null arrival last)."""
-    return distinct_lines(lines, prefer=[F.col("received_at").isNull(), F.col("received_at")])
+def distinct_colon_ratings(parsed: DataFrame) -> DataFrame:
+    """One row for each (file, line_no) of parsed second-export lines, whose copies may differ: one
+    that parses if there is any, then the earliest known arrival."""
+    return distinct_lines(parsed, prefer=[F.col("reason").isNotNull(), F.col("received_at").isNull(), F.col("received_at")])
 
 
 def ingest_colon_ratings(lines: DataFrame) -> Parsed:
-    return split_parsed(parse_colon_ratings(distinct_colon_lines(lines)), COLON_RATING_COLUMNS)
+    return split_parsed(distinct_colon_ratings(parse_colon_ratings(lines)), COLON_RATING_COLUMNS)
+
+
+def parse_distinct(lines: DataFrame, table: str) -> DataFrame:
+    """Parsed lines of a table by name, each (file, line_no) once."""
+    if table == "colon_rating_lines":
+        return distinct_colon_ratings(parse_colon_ratings(lines))
+    return PARSERS[table](distinct_lines(lines))
 
 
 # -- labeled vectors: "label,v1 v2 ..." ------------------------------------------------------------
@@ -217,7 +225,7 @@ def parse_libsvm(lines: DataFrame, width: int = LIBSVM_WIDTH) -> DataFrame:
     pairs = F.col("_pairs")
     fields = stage(
         pieces,
-        _pair_ok=F.forall(pairs, lambda p: p.rlike(f"^[0-9]+:{DECIMAL}$")),
+        _pair_ok=F.forall(pairs, lambda p: p.rlike(rf"^[0-9]+:{DECIMAL}\z")),
         _raw_idx=F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int")),
         values=F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double")),
         label=to_double("_lp"),

@@ -208,10 +208,16 @@ QUALITY_TABLES = [
 
 
 def _quality_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    raw = read_table(spark, source_dir, table).select("value", "file", "line_no")
-    # one aggregate gives both the distinct line (copies of a line are equal) and its copy count
-    lines = raw.groupBy("file", "line_no").agg(F.first("value").alias("value"), F.count(F.lit(1)).alias("_copies"))
-    parsed = ing.PARSERS[table](lines)
+    raw = read_table(spark, source_dir, table)
+    if table == "colon_rating_lines":
+        # copies may differ here, so all are parsed before one is chosen
+        order = F.struct(F.col("reason").isNotNull().alias("bad"), F.col("received_at").isNull().alias("late"), "received_at", "value", "reason")
+        best = ing.parse_colon_ratings(raw).groupBy("file", "line_no").agg(F.min(order).alias("_m"), F.count(F.lit(1)).alias("_copies"))
+        parsed = best.select("file", "line_no", "_copies", "_m.value", "_m.reason")
+    else:
+        # one aggregate gives both the distinct line (copies of a line are equal) and its copy count
+        lines = raw.groupBy("file", "line_no").agg(F.first("value").alias("value"), F.count(F.lit(1)).alias("_copies"))
+        parsed = ing.PARSERS[table](lines)
     if table == "libsvm_lines":
         skipped = F.col("reason") == "skipped"
         rejected = F.col("reason").isNotNull() & ~skipped
@@ -254,7 +260,7 @@ def _reasons_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     if table == "probe_lines":
         parsed = ing.parse_probes(read_table(spark, source_dir, table))
     else:
-        parsed = ing.PARSERS[table](ing.distinct_lines(read_table(spark, source_dir, table)))
+        parsed = ing.parse_distinct(read_table(spark, source_dir, table), table)
     rejected = parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped"))
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines")).select(
         F.lit(table).alias("table_name"), "reason", "n_lines"
@@ -310,7 +316,7 @@ def quarantine_samples(spark: SparkSession, source_dir: str, k: int = SAMPLES_PE
                 F.lit(None).cast("string").alias("file"), F.col("request_id").alias("line_no"), "value", "reason"
             )
         else:
-            parsed = ing.PARSERS[table](ing.distinct_lines(read_table(spark, source_dir, table)))
+            parsed = ing.parse_distinct(read_table(spark, source_dir, table), table)
         rejected = parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped")).select(
             F.lit(table).alias("table_name"), "reason", "file", "line_no", "value"
         )

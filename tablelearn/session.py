@@ -59,13 +59,20 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str, output: str | None = None) -> str:
-    """Output location of a job: the caller's folder, else a per-job folder in the shared folder."""
+def job_dir(spark: SparkSession, job: str, output: str | None = None) -> str:
+    """Lasting location of a job that goes on where it stopped: the caller's folder, else one for the
+    job's name in the shared folder."""
     if output:
         return output.rstrip("/")
     return f"{shared_dir(spark)}/tablelearn-output/{job}"
 
 
+def output_dir(spark: SparkSession, job: str, output: str | None = None) -> str:
+    """Output location of one run: the caller's folder, else a fresh one, so that results of earlier
+    runs, which are read from their folders, stay as they are."""
+    return job_dir(spark, job, output or f"{job_dir(spark, job)}/{uuid.uuid4().hex}")
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for intermediate tables of one run, inside the shared folder."""
     return f"{shared_dir(spark)}/tablelearn-scratch/{name}-{uuid.uuid4().hex}"

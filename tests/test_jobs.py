@@ -20,6 +20,8 @@ from tablelearn.plans import (
     clustering,
     ingest,
     logistic,
+    naive_bayes,
+    patterns,
     recommendation,
     report,
     scoring,
@@ -256,7 +258,7 @@ def test_stream_daily_item_ratings_equals_batch(spark, small, tmp_path):
     for w in want:
         g = got[(w["d"], w["item_id"])]
         assert g["n_ratings"] == w["n"] and math.isclose(g["mean_rating"], w["m"], rel_tol=1e-12)
-    late = spark.read.parquet(f"{out}/late")
+    late = streaming.read_late_lines(spark, out)
     assert late.count() == late.select("file", "line_no").distinct().count()
     n_late = timed.where(
         F.col("received_at").isNotNull()
@@ -440,3 +442,65 @@ def test_streams_resume_from_saved_state_when_copies_arrive_later(spark, small,
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in batch.collect())
     assert tuple(again_summary) == tuple(first_summary)
     assert len(os.listdir(os.path.join(typed_out, "typed"))) >= 2
+
+
+def test_results_of_earlier_runs_stay(spark, small, odd):
+    first, second = naive_bayes.naive_bayes_job(spark, small), naive_bayes.naive_bayes_job(spark, odd)
+    assert first.first()["n_test"] != second.first()["n_test"]
+
+
+def test_daily_stream_chooses_copies_as_the_batch_does(spark, odd, tmp_path):
+    got = streaming.stream_daily_item_ratings(spark, odd, str(tmp_path), max_files_per_trigger=1).agg(F.sum("n_ratings")).first()[0]
+    rows = ingest.ingest_colon_ratings(spark, odd, f"{tmp_path}/batch")
+    kept = spark.read.parquet(f"{tmp_path}/rows").join(rows, ["file", "line_no", "user_id", "item_id", "rating"], "left_semi")
+    assert got == kept.where("event_seconds is not null").select("file", "line_no").distinct().count()
+    rejected = spark.read.parquet(f"{tmp_path}/batch/quarantine")
+    assert rejected.join(spark.read.parquet(f"{tmp_path}/rows"), ["file", "line_no"], "left_semi").isEmpty()
+
+
+def test_store_refuses_a_run_on_an_outdated_version(spark, tmp_path, monkeypatch):
+    store = LineStore(spark, str(tmp_path))
+    lines = spark.createDataFrame([(1, "x")], "user_id int, value string")
+    before = store._commits()
+    store.merge(lines, "a")
+    monkeypatch.setattr(store, "_commits", lambda: before)
+    with pytest.raises(Exception, match="(?i)exists"):
+        store.merge(lines, "b")
+
+
+def test_new_ratings_under_the_same_path_make_a_new_run(spark, tmp_path):
+    source, rows = str(tmp_path / "in"), [(f"{u} {i} {1 + (u * i) % 5}", "f", u * 10 + i) for u in range(6) for i in range(10)]
+    runs = []
+    for n in (40, 40, 60):
+        spark.createDataFrame(rows[:n], "value string, file string, line_no long").write.mode("overwrite").parquet(f"{source}/rating_lines.parquet")
+        runs.append({r["run_id"] for r in report.recommendation_store_merge(spark, source, str(tmp_path / "out")).collect()})
+    assert runs[0] == runs[1] != runs[2] and len(runs[2]) == 1
+
+
+def test_strict_codes_are_the_accepted_part_of_all_codes(spark, small, tmp_path):
+    strict = {tuple(map(str, r)) for r in logistic.encode_strictly(spark, small, str(tmp_path)).collect()}
+    every = {tuple(map(str, r)) for r in logistic.encoded_assessments(spark, small).collect()}
+    assert strict < every and all("0.0" not in r[1].strip("[]").split(", ") for r in strict)
+    assert any(r["reason"].startswith("unknown ") for r in spark.read.parquet(f"{tmp_path}/quarantine").collect())
+
+
+def test_cutoffs_agree_with_the_predictions(spark, small):
+    rows = logistic.logistic_predictions(spark, small).collect()
+    table = logistic.cutoff_table(spark, small).orderBy("cutoff_pct").collect()
+    assert [r["cutoff_pct"] for r in table] == list(range(101))
+    for r in table:
+        reported = [x["label"] == 0 for x in rows if x["probability"] <= r["cutoff_pct"] / 100]
+        assert (r["n_found"], r["n_false_alarms"]) == (sum(reported), len(reported) - sum(reported))
+        assert r["n_found"] + r["n_missed"] + r["n_false_alarms"] + r["n_cleared"] == len(rows)
+
+
+def test_suggestions_follow_the_rules(spark, small):
+    rules = patterns.association_rules(spark, small).collect()
+    baskets = ingest.ingest_baskets(spark, small).collect()
+    want = {}
+    for b in baskets:
+        for r in rules:
+            if set(r["antecedent"]) <= set(b["items"]) and r["consequent"][0] not in b["items"]:
+                want.setdefault((b["file"], b["line_no"], r["consequent"][0]), []).append(r["confidence"])
+    got = {(r["file"], r["line_no"], r["item"]): (r["confidence"], r["n_rules"]) for r in patterns.basket_suggestions(spark, small).collect()}
+    assert got == {k: (max(v), len(v)) for k, v in want.items()}

@@ -1,6 +1,7 @@
 """Model operators on small hand-checkable inputs built here."""
 
 import math
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,7 +154,7 @@ def test_keyed_split_is_partition_independent(spark):
     assert train.join(test, ["file", "line_no"]).count() == 0
 
 
-def test_subset_mining_small_case(spark):
+def test_level_mining_small_case(spark):
     baskets = spark.createDataFrame([(["a", "b", "c"],), (["a", "b"],), (["a", "b", "d"],), (["a", "b", "c"],), (["a", "c"],)], "items array<string>")
     model = mine_itemsets(baskets, 0.5, 0.8)
     got = {tuple(r["items"]): r["freq"] for r in frequent_itemsets(model).collect()}
@@ -165,13 +166,13 @@ def test_subset_mining_small_case(spark):
 
 
 @pytest.mark.parametrize("support", [0.5, 0.3, 0.1])
-def test_subset_mining_equals_fpgrowth(spark, data_dir, support):
+def test_level_mining_equals_fpgrowth(spark, data_dir, support):
     from tablelearn.operators.ingest import ingest_baskets
 
     baskets = ingest_baskets(spark.read.parquet(f"{data_dir}/sf0.01/basket_lines.parquet")).select("items")
     exact = mine_itemsets(baskets, support, 0.6)
-    fallback = mine_itemsets(baskets, support, 0.6, max_subset_items=0)
-    assert sorted(tuple(r) for r in frequent_itemsets(exact).collect()) == sorted(tuple(r) for r in frequent_itemsets(fallback).collect())
+    other = fit_fpgrowth(baskets, support, 0.6)
+    assert sorted(tuple(r) for r in frequent_itemsets(exact).collect()) == sorted(tuple(r) for r in frequent_itemsets(other).collect())
     want = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"] for r in association_rules(fit_fpgrowth(baskets, support, 0.6)).collect()}
     got = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"] for r in association_rules(exact).collect()}
     assert got.keys() == want.keys()
@@ -192,3 +193,13 @@ def test_smallest_per_group_handles_hot_groups_and_null_keys(spark):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] or "", r[2]))[:3]
         want += [(g, r[1], r[2], r[3], i + 1) for i, r in enumerate(mine)]
     assert got == sorted(want)
+
+
+def test_mining_takes_wide_baskets_of_frequent_items(spark):
+    """Twenty frequent items meet in one basket, though no four of them are frequent together."""
+    items = [f"i{n:02d}" for n in range(20)]
+    rows = [(items,)] + [([a, b, c],) for a, b, c in zip(items, items[1:], items[2:]) for _ in range(3)]
+    baskets = spark.createDataFrame(rows, "items array<string>")
+    got = {tuple(r["items"]): r["freq"] for r in frequent_itemsets(mine_itemsets(baskets, 4 / len(rows), 0.8)).collect()}
+    want = {t: sum(set(t) <= set(r[0]) for r in rows) for n in (1, 2, 3) for t in combinations(items, n)}
+    assert got == {t: n for t, n in want.items() if n >= 4}

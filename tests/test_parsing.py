@@ -191,3 +191,21 @@ def test_text_files_get_exact_line_numbers(spark, tmp_path):
     assert len(got) == len(want)
     for r in got:
         assert want[(r["file"].replace("file://", ""), r["line_no"])] == r["value"]
+
+
+def test_a_carriage_return_is_part_of_the_line(spark):
+    """A trailing carriage return is a piece of its own or part of one, never dropped."""
+    cases = [
+        ("rating_lines", "1 2 3 \r", False),
+        ("rating_lines", "1 2\r 3", False),
+        ("colon_rating_lines", "1::2\r::3", False),
+        ("count_vector_lines", "0,5 2 1 \r", False),
+        ("regression_lines", "1,1 2 3 4 5 6 7 8 \r", False),
+        ("point_lines", "1 2 3 \r", False),
+        ("qualitative_lines", "A,A,N,P,A,A,\r", True),
+    ]
+    for table, value, accepted in cases:
+        lines = spark.createDataFrame([(value, "f", 1)], "value string, file string, line_no long")
+        assert (ing.PARSERS[table](lines).first()["reason"] is None) == accepted, (table, value)
+    probe = spark.createDataFrame([(1, "kmeans", "1,2,3,\r")], "request_id long, model string, value string")
+    assert ing.parse_probes(probe).first()["reason"] is not None
