@@ -1,13 +1,9 @@
 -- Typed second-export ratings: 'user::item::rating[::...]', at least three pieces after dropping
--- trailing empty pieces; the earliest known arrival of a repeated line is kept.
-WITH lines AS (
-    SELECT file, line_no, arg_min(value, (received_at IS NULL, received_at, value)) AS value,
-           min(received_at) AS received_at
-    FROM colon_rating_lines GROUP BY file, line_no
-), pieces AS (
-    SELECT file, line_no, value, received_at, string_split(regexp_replace(value, '(::)+$', ''), '::') AS p FROM lines
+-- trailing empty pieces; of the copies of a line that parse, the earliest known arrival is kept.
+WITH pieces AS (
+    SELECT file, line_no, value, received_at, string_split(regexp_replace(value, '(::)+$', ''), '::') AS p FROM colon_rating_lines
 ), typed AS (
-    SELECT file, line_no, received_at,
+    SELECT file, line_no, received_at, value,
         CASE WHEN regexp_full_match(p[1], '[+-]?[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS u,
         CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS i,
         CASE WHEN regexp_full_match(p[3], '[\x00-\x20]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*')
@@ -20,3 +16,4 @@ FROM typed
 WHERE u BETWEEN -2147483648 AND 2147483647
   AND i BETWEEN -2147483648 AND 2147483647
   AND r IS NOT NULL AND isfinite(r)
+QUALIFY row_number() OVER (PARTITION BY file, line_no ORDER BY received_at IS NULL, received_at, value) = 1
