@@ -4,7 +4,7 @@ Fitting is Spark ML's blocked ALS. Scores are always recomputed here in double p
 dot product of the stored float factors, so every reported score equals the factor dot product.
 
 Scoring joins rows to the factor tables on user and item. Ratings are heavily skewed (one item can
-hold a large share of all rows), so a factor table is broadcast only when its row count is checked
+hold a large share of all rows), so a factor table is broadcast only when its size is checked
 to be under a bound; above it the join is a shuffle join that adaptive execution splits on hot
 keys. Unknown ids never get a score: the inner joins drop them (they are never scored as NaN or
 clamped).
@@ -15,27 +15,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelearn.session import scratch_dir
+from tablelearn.operators.top_products import top_products
 
-# Factor tables with at most this many rows are broadcast to the scoring joins (rank-10 factors
-# are about 60 bytes a row, so the bound keeps a broadcast under roughly 120 MB).
-BROADCAST_MAX_ROWS = 2_000_000
+# Factor tables of at most this size are broadcast to the scoring joins.
+BROADCAST_MAX_BYTES = 128 << 20
 
 # Blocks of users and of items that the factorisation works on.
 BLOCKS = 8
 
-# Extra single-precision candidates per user that the top-k re-ranks in double precision.
-RERANK_MARGIN = 10
-# Unit roundoff of single precision, the arithmetic of the blocked top-k.
-FLOAT_EPS = 2.0**-24
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count against ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(factors: DataFrame, rank: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after checking the table's size: an id, an array header and ``rank`` floats a row."""
+    return F.broadcast(factors) if factors.count() * (48 + 4 * rank) <= max_bytes else factors
 
 
 def dot(a: str | Column, b: str | Column) -> Column:
@@ -66,71 +60,32 @@ class FactorModel:
 
     def score(self, pairs: DataFrame, out: str = "prediction") -> DataFrame:
         """Adds the double dot product for rows whose user and item both have factors."""
-        users = broadcast_if_small(self.user_factors)
-        items = broadcast_if_small(self.item_factors)
+        users = broadcast_if_small(self.user_factors, self.model.rank)
+        items = broadcast_if_small(self.item_factors, self.model.rank)
         joined = pairs.join(users, "user_id", "inner").join(items, "item_id", "inner")
         return joined.withColumn(out, dot("user_f", "item_f")).drop("user_f", "item_f")
 
-    def recommend(self, k: int = 10, margin: int = RERANK_MARGIN, scratch: str | None = None) -> DataFrame:
-        """user_id, rank (1 = best), item_id, score: the k best items of every user, exactly.
-
-        Candidates come from ML's blocked top-k (user and item factor blocks multiplied inside
-        tasks, never a row-level cross join), which ranks in single precision. Each user gets
-        ``k + margin`` candidates; they are rescored in double and ranked by score, ties by item
-        id. The result is then proven exact per user: a single-precision score differs from the
-        double one by at most ``slack * l1(user factors)``, and every item outside the candidates
-        scored at most the lowest candidate's single-precision score, so when the k-th double score
-        is above that plus the slack no other item can enter the top k. Users failing the proof
-        are asked again, with four times the margin (at least k), through ``recommendForUserSubset``, until the
-        proof holds or every item is a candidate. Each round's candidates are written to
-        ``scratch`` (a fresh folder in the shared folder by default), so the blocked top-k runs once
-        per round.
+    def recommend(self, k: int = 10, users: DataFrame | None = None) -> DataFrame:
+        """user_id, rank (1 = best), item_id, score: the k best items of every user, ties by item id.
+
+        ``users`` (a table with user_id) limits the work to these users; ids without factors have no rows.
         """
-        spark = self.model.userFactors.sparkSession
-        base = scratch or scratch_dir(spark, "recommend")
-        n_items = self.model.itemFactors.count()
-        max_abs = self.model.itemFactors.agg(
-            F.max(F.array_max(F.transform("features", lambda v: F.abs(v.cast("double")))))
-        ).first()[0]
-        slack = 2.0 * (self.model.rank + 1) * FLOAT_EPS * float(max_abs or 0.0)
-        l1 = self.user_factors.select(
-            "user_id", F.aggregate(F.transform("user_f", lambda v: F.abs(v.cast("double"))), F.lit(0.0), lambda a, b: a + b).alias("l1")
-        )
-        done: list[DataFrame] = []
-        pending: DataFrame | None = None
-        m, round_no = margin, 0
-        while True:
-            n = min(k + m, n_items)
-            recs = (
-                self.model.recommendForAllUsers(n)
-                if pending is None
-                else self.model.recommendForUserSubset(pending, n)
-            )
-            cands = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-                "user_id", F.col("r.item_id").alias("item_id"), F.col("r.rating").cast("double").alias("float_score")
-            )
-            w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-            ranked = self.score(cands, "score").withColumn("rank", F.row_number().over(w).cast("int"))
-            path = f"{base}/round={round_no}"
-            ranked.write.mode("overwrite").parquet(path)
-            ranked = spark.read.parquet(path)
-            per_user = ranked.groupBy("user_id").agg(
-                F.max(F.when(F.col("rank") == k, F.col("score"))).alias("kth"),
-                F.min("float_score").alias("lowest"),
-                F.count(F.lit(1)).alias("n_cand"),
-            )
-            proven = (F.col("n_cand") >= n_items) | (F.col("kth") > F.col("lowest") + F.lit(slack) * F.col("l1"))
-            checked = per_user.join(l1, "user_id").select("user_id", proven.alias("exact"))
-            exact_users = checked.where(F.col("exact")).select("user_id")
-            done.append(ranked.where(F.col("rank") <= k).join(exact_users, "user_id", "left_semi"))
-            pending = checked.where(~F.col("exact")).select("user_id")
-            if n >= n_items or pending.limit(1).count() == 0:
-                break
-            m, round_no = max(4 * m, k), round_no + 1
-        top = done[0]
-        for more in done[1:]:
-            top = top.unionByName(more)
-        return top.select("user_id", "rank", "item_id", "score")
+        left = self.user_factors
+        if users is not None:
+            left = left.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        return top_products(left, self.item_factors, k).toDF("user_id", "rank", "item_id", "score")
+
+    def similar_items(self, k: int = 10) -> DataFrame:
+        """item_id, rank (1 = closest), similar_item_id, similarity: the k other items whose factors have the
+        largest cosine with the item's. Items whose factors are all 0 take no part."""
+        length = F.sqrt(dot("item_f", "item_f"))
+        unit = self.item_factors.withColumn("length", length).where("length > 0")
+        unit = unit.select("item_id", F.transform("item_f", lambda v: v.cast("double") / F.col("length")).alias("unit"))
+        # One more than asked for, as an item may be among its own closest.
+        near = top_products(unit, unit, k + 1).toDF("item_id", "rank", "similar_item_id", "similarity")
+        order = Window.partitionBy("item_id").orderBy("rank")
+        others = near.where("item_id != similar_item_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        return others.withColumn("similarity", F.greatest(F.least("similarity", F.lit(1.0)), F.lit(-1.0)))
 
 
 def fit_als(

@@ -6,6 +6,7 @@ every rating row is scored in place (one prediction per row, never a pair-to-pai
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.formatting import shortest_decimal
 from tablelearn.operators.als import FactorModel, fit_als
-from tablelearn.operators.split import train_test_split
+from tablelearn.operators.ingest import parse_colon_ratings, parse_ratings
+from tablelearn.operators.split import assign_split, train_test_split
+from tablelearn.operators.top_products import top_products
 from tablelearn.plans.common import ingest_table, parse_table, write_and_read, write_table
 from tablelearn.session import output_dir
+from tablelearn.sources.tables import read_table
 
 TOP_K = 10
 EXPLICIT = dict(rank=10, iterations=10, reg=0.01, seed=11)
@@ -40,8 +44,9 @@ def _explicit(spark: SparkSession, source_dir: str) -> tuple[FactorModel, DataFr
 
 
 def distinct_rating_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every user (the user column) with at least one valid rating."""
-    return ratings(spark, source_dir).select("user_id").distinct()
+    """Every user (the user column) with at least one valid rating; copies of a line can't change them."""
+    parsed = parse_ratings(read_table(spark, source_dir, "rating_lines"))
+    return parsed.where(F.col("reason").isNull()).select("user_id").distinct()
 
 
 def als_factors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,6 +113,68 @@ def als_recommend_job(spark: SparkSession, source_dir: str, output: str | None =
         return recs.result()
 
 
+def recent_users(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """user_id of everyone with a valid second-export rating that arrived in the newest ``days`` days."""
+    parsed = parse_colon_ratings(read_table(spark, source_dir, "colon_rating_lines")).where(F.col("reason").isNull())
+    newest = parsed.agg(F.max("received_at")).first()[0]
+    since = F.lit(newest).cast("timestamp") - F.expr(f"make_dt_interval({int(days)})")
+    return parsed.where(F.col("received_at") >= since).select("user_id").distinct()
+
+
+def recommend_chosen_users(spark: SparkSession, source_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """The top 10 items of chosen users only: those in ``users`` (a table with user_id), by default the
+    recently active ones. Users without a valid rating have no rows."""
+    model, _ = _explicit(spark, source_dir)
+    return model.recommend(TOP_K, recent_users(spark, source_dir) if users is None else users)
+
+
+def similar_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every item, the 10 items with the most similar factors, for "more like this" lists."""
+    model, _ = _explicit(spark, source_dir)
+    return model.similar_items(TOP_K)
+
+
+TUNED_REGULARISATIONS = (0.01, 0.1, 1.0)
+
+
+def als_tuning_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Choose the regularisation on validation ratings and report the error on unseen test ratings.
+
+    Keyed 60/20/20 split. One row per regularisation: regularisation, n_train, n_validation, n_test,
+    validation_rmse, test_rmse, baseline_rmse (always guessing the mean training rating), chosen. Ratings
+    whose user or item has no training row are left out. The chosen model's factors are written.
+    """
+    out = output_dir(spark, "als_tuning_job", output)
+    rows = assign_split(ingest_table(spark, source_dir, "rating_lines", f"{out}/ratings"), 0.6)
+    train = rows.where("side = 'train'")
+    held_out = rows.where("side = 'test'").withColumn("validation", F.col("u") < F.lit(0.8))
+    totals = train.agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean")).first()
+
+    def measured(reg: float) -> tuple:
+        model = fit_als(train, **{**EXPLICIT, "reg": reg})
+        error = (F.col("rating") - F.col("prediction")) ** 2
+        guess = (F.col("rating") - F.lit(totals["mean"])) ** 2
+        validation, test = F.col("validation"), ~F.col("validation")
+        row = model.score(held_out).agg(
+            F.count_if(validation),
+            F.count_if(test),
+            F.sqrt(F.avg(F.when(validation, error))),
+            F.sqrt(F.avg(F.when(test, error))),
+            F.sqrt(F.avg(F.when(test, guess))),
+        ).first()
+        return model, (reg, totals["n"], *row)
+
+    with ThreadPoolExecutor(max_workers=len(TUNED_REGULARISATIONS)) as pool:
+        fits = list(pool.map(measured, TUNED_REGULARISATIONS))
+    model, best = min(fits, key=lambda fit: (math.inf if fit[1][4] is None else fit[1][4], fit[1][0]))
+    write_table(model.factors(), f"{out}/factors")
+    schema = (
+        "regularisation double, n_train bigint, n_validation bigint, n_test bigint, "
+        "validation_rmse double, test_rmse double, baseline_rmse double, chosen boolean"
+    )
+    return spark.createDataFrame([(*row, row[0] == best[0]) for _, row in fits], schema)
+
+
 # -- hold-out evaluation on the second export ----------------------------------------------------
 
 def _holdout(spark: SparkSession, rows: DataFrame, params: dict, rating_col: str = "rating"):
@@ -200,6 +267,52 @@ def als_implicit_holdout_job(spark: SparkSession, source_dir: str, output: str |
     )
 
 
+def als_ranking_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """How many held-out liked items stand in each user's top 10, beside recommending the most liked items.
+
+    One row per method ('model', 'popular'): method, n_users, n_relevant, n_hits, precision, recall, hit_rate.
+    A user's candidates are the items with a training row that the user did not rate in training; relevant
+    are those that the user likes in a test row. Users with a training row and a relevant item count.
+    """
+    out = output_dir(spark, "als_ranking_job", output)
+    prefs = implicit_preferences(ingest_table(spark, source_dir, "colon_rating_lines", f"{out}/ratings"))
+    model, train, test = _holdout(spark, prefs, IMPLICIT, rating_col="strength")
+    rated = train.select("user_id", "item_id").distinct()
+    liked = test.where("liked = 1").select("user_id", "item_id").distinct()
+    relevant = write_and_read(
+        spark,
+        liked.join(rated, ["user_id", "item_id"], "left_anti")
+        .join(model.user_factors.select("user_id"), "user_id", "left_semi")
+        .join(model.item_factors.select("item_id"), "item_id", "left_semi"),
+        f"{out}/relevant",
+    )
+    users = model.user_factors.join(relevant, "user_id", "left_semi")
+    rated = rated.join(relevant, "user_id", "left_semi")
+    # The number of likes as a product of one-component vectors, so both methods take the same path.
+    likes = train.groupBy("item_id").agg(F.array(F.sum("liked")).alias("likes"))
+    sides = {"model": (users, model.item_factors), "popular": (users.select("user_id", F.array(F.lit(1.0))), likes)}
+    results = []
+    for method, (left, right) in sides.items():
+        top = top_products(left, right, TOP_K, skip=rated).toDF("user_id", "rank", "item_id", "score")
+        top = write_and_read(spark, top, f"{out}/top_{method}").withColumn("hit", F.lit(1))
+        per_user = relevant.join(top, ["user_id", "item_id"], "left").groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("relevant"), F.count("hit").alias("hits")
+        )
+        n_users, n_relevant, n_hits = F.count(F.lit(1)), F.coalesce(F.sum("relevant"), F.lit(0)), F.coalesce(F.sum("hits"), F.lit(0))
+        results.append(
+            per_user.agg(
+                F.lit(method).alias("method"),
+                n_users.alias("n_users"),
+                n_relevant.alias("n_relevant"),
+                n_hits.alias("n_hits"),
+                F.try_divide(n_hits.cast("double"), TOP_K * n_users).alias("precision"),
+                F.try_divide(n_hits.cast("double"), n_relevant).alias("recall"),
+                F.avg((F.col("hits") > 0).cast("double")).alias("hit_rate"),
+            )
+        )
+    return results[0].unionByName(results[1])
+
+
 # Bands of a user's training rating count, as (name, lowest count); a band runs up to the next one.
 ACTIVITY_BANDS = [("cold", 0), ("1-2", 1), ("3-9", 3), ("10-99", 10), ("100+", 100)]
 
