@@ -197,27 +197,33 @@ def als_holdout_job(spark: SparkSession, source_dir: str, output: str | None = N
     out = output_dir(spark, "als_holdout_job", output)
     rows = ingest_table(spark, source_dir, "colon_rating_lines", f"{out}/ratings")
     model, train, test = _holdout(spark, rows, HOLDOUT)
-    write_table(model.factors(), f"{out}/factors")
-    train_scored = model.score(train).agg(_rmse_cols("rating", "prediction", "train_rmse")).first()
-    test_scored = write_and_read(
-        spark, model.score(test).select("file", "line_no", "user_id", "item_id", "rating", "prediction"), f"{out}/test_predictions"
-    )
-    totals = rows.agg(
+    scored = model.score(test).select("file", "line_no", "user_id", "item_id", "rating", "prediction")
+    totals = assign_split(rows, HOLDOUT_FRACTION).agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("item_id").alias("n_items"),
-    ).first()
-    n_train, n_test = train.count(), test.count()
-    return test_scored.agg(
-        F.lit(totals["n_ratings"]).cast("long").alias("n_ratings"),
-        F.lit(totals["n_users"]).cast("long").alias("n_users"),
-        F.lit(totals["n_items"]).cast("long").alias("n_items"),
-        F.lit(n_train).cast("long").alias("n_train"),
-        F.lit(n_test).cast("long").alias("n_test"),
-        F.count(F.lit(1)).alias("n_test_scored"),
-        F.lit(train_scored["train_rmse"]).cast("double").alias("train_rmse"),
-        _rmse_cols("rating", "prediction", "test_rmse"),
+        *_side_counts(),
     )
+    errors = model.score(train).agg(_rmse_cols("rating", "prediction", "train_rmse"))
+    return _evaluated(spark, model, out, totals, errors, scored, "test_predictions", _rmse_cols("rating", "prediction", "test_rmse"))
+
+
+def _side_counts() -> list[Column]:
+    return [F.count_if(F.col("side") == side).alias(f"n_{side}") for side in ("train", "test")]
+
+
+def _evaluated(spark: SparkSession, model: FactorModel, out: str, totals: DataFrame, errors: DataFrame, scored: DataFrame,
+               name: str, test_rmse: Column) -> DataFrame:
+    """Write the factors and the scored test rows while counting rows and measuring the training error; all
+    four depend only on the model and the written ratings. Returns the counts and errors as one row."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = pool.submit(write_table, model.factors(), f"{out}/factors")
+        first = [pool.submit(one_row.first) for one_row in (totals, errors)]
+        tested = pool.submit(write_and_read, spark, scored, f"{out}/{name}").result().agg(F.count(F.lit(1)).alias("n_test_scored"), test_rmse)
+        written.result()
+        counts, trained = (done.result() for done in first)
+    known = [F.lit(n).cast("long").alias(c) for c, n in counts.asDict().items()]
+    return tested.select(*known, "n_test_scored", F.lit(trained["train_rmse"]).cast("double").alias("train_rmse"), "test_rmse")
 
 
 # -- implicit feedback ----------------------------------------------------------------------------
@@ -252,19 +258,10 @@ def als_implicit_holdout_job(spark: SparkSession, source_dir: str, output: str |
     rows = ingest_table(spark, source_dir, "colon_rating_lines", f"{out}/ratings")
     prefs = implicit_preferences(rows)
     model, train, test = _holdout(spark, prefs, IMPLICIT, rating_col="strength")
-    write_table(model.factors(), f"{out}/factors")
-    train_rmse = clamped_scores(model, train).agg(_rmse_cols("liked", "score", "train_rmse")).first()["train_rmse"]
-    test_scored = write_and_read(
-        spark, clamped_scores(model, test).select("file", "line_no", "user_id", "item_id", "liked", "score"), f"{out}/test_scores"
-    )
-    n_train, n_test = train.count(), test.count()
-    return test_scored.agg(
-        F.lit(n_train).cast("long").alias("n_train"),
-        F.lit(n_test).cast("long").alias("n_test"),
-        F.count(F.lit(1)).alias("n_test_scored"),
-        F.lit(train_rmse).cast("double").alias("train_rmse"),
-        _rmse_cols("liked", "score", "test_rmse"),
-    )
+    scored = clamped_scores(model, test).select("file", "line_no", "user_id", "item_id", "liked", "score")
+    totals = assign_split(rows, HOLDOUT_FRACTION).agg(*_side_counts())
+    errors = clamped_scores(model, train).agg(_rmse_cols("liked", "score", "train_rmse"))
+    return _evaluated(spark, model, out, totals, errors, scored, "test_scores", _rmse_cols("liked", "score", "test_rmse"))
 
 
 def als_ranking_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,9 @@ fails loudly instead of silently changing types.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,8 +51,25 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one named line table from a folder of Parquet tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    """One named line table of a folder, with its declared schema: ``<name>.parquet`` or, where that is
+    missing, the plain text files under ``<name>/``."""
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or "file" not in SCHEMAS[name].names:
+            raise
+    return read_text_table(spark, source_dir, name)
+
+
+def read_text_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The text files under ``<source_dir>/<name>/`` as a line table. ``file`` is the path below that folder,
+    so keyed splits stay the same when the folder moves; columns that text can't hold are null."""
+    folder = f"{source_dir.rstrip('/')}/{name}"
+    lines = read_text_lines(spark, folder)
+    root = re.sub(r"^([\w+.-]+:)?(\.{0,2}/)*", "/", folder)
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    lines = lines.withColumn("file", F.regexp_replace(path, rf"^.*?\Q{root}\E/", ""))
+    return lines.select(*[F.col(f.name) if f.name in lines.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
 
 
 def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
@@ -65,7 +85,8 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = "\n")
     part of the line, as the line formats expect. ``None`` uses the text source's default (any of
     \r, \n and \r\n ends a line).
     """
-    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    reader = spark.read.option("recursiveFileLookup", True)
+    reader = reader if line_sep is None else reader.option("lineSep", line_sep)
     lines = reader.text(path).select(
         "value",
         F.input_file_name().alias("file"),

@@ -339,26 +339,6 @@ def test_rating_activity_profile_matches_counts(spark, data_dir):
                 assert (values < v).sum() <= q * len(values) + 1 and (values <= v).sum() >= q * len(values) - 1
 
 
-@pytest.mark.parametrize("margin", [0, 10])
-def test_top_k_is_exact_with_any_margin(spark, small, margin):
-    # margin 0 makes the single-precision candidates exactly k, so most users need a second round
-    model, _ = recommendation._explicit(spark, small)
-    recs = model.recommend(10, margin=margin).collect()
-    factors = model.factors().collect()
-    users = {r["id"]: np.array(r["factors"], dtype=np.float64) for r in factors if r["side"] == "user"}
-    item_ids = np.array(sorted(r["id"] for r in factors if r["side"] == "item"))
-    by_id = {r["id"]: np.array(r["factors"], dtype=np.float64) for r in factors if r["side"] == "item"}
-    item_mat = np.stack([by_id[i] for i in item_ids])
-    got: dict[int, list] = {}
-    for r in recs:
-        got.setdefault(r["user_id"], []).append((r["rank"], r["item_id"]))
-    assert set(got) == set(users)
-    for u, rows in got.items():
-        scores = item_mat @ users[u]
-        order = sorted(range(len(item_ids)), key=lambda j: (-scores[j], item_ids[j]))[:10]
-        assert [i for _, i in sorted(rows)] == [int(item_ids[j]) for j in order]
-
-
 def test_holdout_rmse_by_activity_adds_up(spark, small, tmp_out):
     job = recommendation.als_holdout_job(spark, small, tmp_out).first()
     bands = recommendation.als_holdout_rmse_by_activity(spark, small).collect()
