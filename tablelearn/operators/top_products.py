@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 32_768
+FEWEST_ROWS = 256
+PAIRS_PER_TASK = 16
 # Products that a task holds at a time.
 SLICE = 1 << 20
 
@@ -76,9 +78,9 @@ def top_products(left: DataFrame, right: DataFrame, k: int, skip: DataFrame | No
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     left = left.toDF("left_id", "left_v").withColumn("left_v", F.col("left_v").cast("array<double>"))
     right = right.toDF("right_id", "right_v").withColumn("right_v", F.col("right_v").cast("array<double>"))
-    # Small inputs still get a few blocks per task; the blocks don't change the result.
-    n_left = max(4 * tasks, -(-left.count() // block_rows))
-    n_right = max(1, -(-right.count() // block_rows))
+    n_rows, n_right = left.count(), max(1, -(-right.count() // block_rows))
+    # Small inputs still get two pairs of blocks a task, if these hold enough rows; blocks don't change the result.
+    n_left = max(1, -(-n_rows // block_rows), min(-(-2 * tasks // n_right), n_rows // FEWEST_ROWS))
     left = left.withColumn("lb", _block("left_id", n_left)).withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))))
     if skip is None:
         left = left.withColumn("skip", F.lit(None).cast("array<int>"))
@@ -87,7 +89,8 @@ def top_products(left: DataFrame, right: DataFrame, k: int, skip: DataFrame | No
         left = left.join(pairs.groupBy("left_id", "rb").agg(F.collect_set("right_id").alias("skip")), ["left_id", "rb"], "left")
     right = right.withColumn("rb", _block("right_id", n_right)).withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1))))
     # A stated number of partitions keeps adaptive execution from joining small blocks into one task.
-    left, right = (side.repartition(max(tasks, n_right), "lb", "rb") for side in (left, right))
+    n_parts = max(tasks, n_left * n_right // PAIRS_PER_TASK)
+    left, right = (side.repartition(n_parts, "lb", "rb") for side in (left, right))
     schema = f"left_id {left.schema['left_id'].dataType.simpleString()}, right_id {right.schema['right_id'].dataType.simpleString()}, score double"
     best = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb")).applyInPandas(_block_products(k), schema)
     order = Window.partitionBy("left_id").orderBy(F.col("score").desc(), "right_id")
