@@ -4,11 +4,14 @@ Vectors are extended by one component that gives all of them the same length, wh
 inner product the smallest distance. A table cuts the space by a few random projections into cells.
 A neighbour's projection is normally distributed around a point that the query's own projection and
 the neighbour's usual distance give, so each cell has a chance to hold it; cells are visited from the likeliest on until the
-wanted share of neighbours is expected to be found over all tables. Candidates of all tables are merged and
-ranked by exact inner products.
-
-On vectors without any structure neighbours may lie almost anywhere, and the search then visits most
-cells; on clustered ones it visits few.
+wanted share of neighbours is expected to be found over all tables. These chances are only estimates, so
+every cell left out is then held against the worst neighbour found: no inner product with a vector of the
+cell exceeds that with the cell's centre by more than the query's length times the cell's radius. Cells that
+may still hold a better vector are visited too, which makes the result exact. Candidates of all tables are
+merged and ranked by exact inner products.
+
+On vectors without any structure neighbours may lie almost anywhere, and the search then visits nearly all
+cells; on clustered ones it visits fewer.
 """
 
 from __future__ import annotations
@@ -103,8 +106,11 @@ def fitted(vectors: DataFrame, k: int, recall: float = 0.97, seed: int = 11) ->
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """(query_id, rank, key, score) of the k vectors with the largest inner product found for each query.
+    """(query_id, rank, key, score) of the k vectors with the largest inner product for each query, or of all
+    if there are fewer.
 
+    ``recall`` is the share of neighbours at which likely cells are to be left for those that can't be ruled
+    out; it changes the work, not the result.
     ``queries`` has the same two columns as ``vectors``; a query never finds the vector of its own id.
     Scores are inner products in double precision; equal ones rank by smaller id. Null ids, null, empty or zero
     vectors and those with null, infinite or undefined components take no part, nor do vectors of another
@@ -140,20 +146,34 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
             kept = np.sort(order[place <= k])
             ids, x = ids[kept], x[kept]
             cell = index.cells(x)
+            groups = []  # of each table: (cell, its vectors)
+            for of in cell:
+                by_cell = np.argsort(of, kind="stable")
+                edges = np.flatnonzero(np.diff(of[by_cell], prepend=-1, append=-1))
+                groups.append([(of[by_cell[s]], by_cell[s:e]) for s, e in zip(edges[:-1], edges[1:])])
+            centres = np.stack([x[what].mean(0) for _, what in groups[0]])
+            # The margin keeps equal scores and rounding from ruling out a cell.
+            radius = np.array([np.sqrt(((x[what] - c) ** 2).sum(1).max()) for (_, what), c in zip(groups[0], centres)]) + 1e-9 * index.longest
             for a in range(0, ask.num_rows, 250):
                 part = ask.slice(a, 250)
                 q_ids, q = part["id"].to_numpy(), _matrix(part["vector"])
                 visit = index.probes(q)
                 score = np.full((len(q), len(x)), -np.inf)
-                for t in range(len(cell)):
-                    by_cell = np.argsort(cell[t], kind="stable")
-                    edges = np.flatnonzero(np.diff(cell[t][by_cell], prepend=-1, append=-1))
-                    for s, e in zip(edges[:-1], edges[1:]):
-                        who, what = np.flatnonzero(visit[t, :, cell[t][by_cell[s]]]), by_cell[s:e]
+                for t, table_groups in enumerate(groups):
+                    for c, what in table_groups:
+                        who = np.flatnonzero(visit[t, :, c])
                         if len(who):
                             score[np.ix_(who, what)] = q[who] @ x[what].T
+                own = q_ids[:, None] == ids
+                score[own] = -np.inf
+                worst = np.partition(score, -k, 1)[:, -k] if len(x) >= k else np.full(len(q), -np.inf)
+                open_ = q @ centres.T + np.sqrt((q**2).sum(1))[:, None] * radius >= worst[:, None]
+                for (c, what), may_hold in zip(groups[0], open_.T):
+                    who = np.flatnonzero(may_hold & ~visit[0, :, c])
+                    if len(who):
+                        score[np.ix_(who, what)] = q[who] @ x[what].T
+                score[own] = -np.inf
                 for i in range(len(q)):
-                    score[i, ids == q_ids[i]] = -np.inf
                     found = np.flatnonzero(score[i] > -np.inf)
                     if len(found) > k:
                         least = np.partition(score[i][found], -k)[-k]

@@ -91,6 +91,22 @@ def test_nearest_vectors_of_copies_and_broken_rows(spark):
     assert neighbours.nearest(vectors.limit(0), vectors, k=5).count() == 0
 
 
+def _recall(spark, x, queries, k=20):
+    """Share of the true k nearest vectors that are found with the default settings."""
+    ids = np.arange(len(x))
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.where(F.col("vec_id").isin(queries)), k=k).toPandas()
+    found = {q: own.sort_values("rank").vec_id.tolist() for q, own in found.groupby("query_id")}
+    return np.mean([len(set(found.get(q, [])) & set(want)) / len(want) for q in queries for want in [_exact(ids, x, q, k)]])
+
+
+def test_nearest_vectors_of_mixed_lengths(spark):
+    x = np.random.default_rng(5).normal(size=(2000, 16))
+    x /= np.sqrt((x**2).sum(1))[:, None]
+    x[7] *= 10
+    assert _recall(spark, x, list(range(0, 2000, 20))) == 1
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     docs = corpus.read(spark, source, "documents")
