@@ -107,6 +107,15 @@ def test_nearest_vectors_of_mixed_lengths(spark):
     assert _recall(spark, x, list(range(0, 2000, 20))) == 1
 
 
+def test_members_of_a_large_group_of_copies_find_each_other(spark):
+    x = np.random.default_rng(6).normal(size=(1500, 16))
+    x /= np.sqrt((x**2).sum(1))[:, None]
+    for copy in (1, 2, 4, 5):
+        some = x.copy()
+        some[::3] = x[copy]
+        assert _recall(spark, some, list(range(0, 1500, 30))) == 1
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     docs = corpus.read(spark, source, "documents")
