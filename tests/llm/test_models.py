@@ -116,6 +116,17 @@ def test_members_of_a_large_group_of_copies_find_each_other(spark):
         assert _recall(spark, some, list(range(0, 1500, 30))) == 1
 
 
+def test_every_query_gets_k_vectors_or_all_there_are(spark):
+    draw = np.random.default_rng(7)
+    few = draw.normal(size=(15, 16))
+    assert _recall(spark, few, list(range(15))) == 1
+    # Nineteen in twenty vectors lie in tight groups of forty, the others anywhere.
+    grouped = np.repeat(draw.normal(size=(38, 16)), 40, 0) + 1e-4 * draw.normal(size=(1520, 16))
+    x = np.concatenate([draw.normal(size=(80, 16)), grouped])
+    x /= np.sqrt((x**2).sum(1))[:, None]
+    assert _recall(spark, x, list(range(0, 160, 2))) == 1
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     docs = corpus.read(spark, source, "documents")
