@@ -1,10 +1,8 @@
 """Search of a corpus for passages of benchmark items, edited ones included.
 
-A random walk over a word sequence repeats each word or steps past it by a coin that depends on the
-word and the step, so that two sequences a few edits apart fall into step again and agree at most
-steps: edit distance becomes Hamming distance. Sampled steps of the walk are therefore good hash keys.
-Every word of a document starts a window as long as the walk; windows that share a key with an item are
-candidates, and an exact edit distance over the whole item decides.
+An item is cut into one phrase more than it may have edits. Each edit changes one phrase at most, so a
+passage that matches holds at least one phrase unchanged, and looking up all phrases misses no match.
+Wherever a phrase stands in a document, an exact edit distance over the whole item decides.
 """
 
 from __future__ import annotations
@@ -22,9 +20,8 @@ from tablelearn.llm.texts import LOWER, WORD, Names, blocks, flat_bytes, mixed,
 LEAST_WORDS = 6
 #: Benchmark bytes that are searched for in one pass over the corpus.
 BATCH_BYTES = 16_000_000
-WALKS, KEYS, SAMPLES = 2, 6, 4
-#: Steps of the walk for items of at least so many words.
-STEPS = {LEAST_WORDS: 10, 20: 36}
+#: Words of a phrase that are looked up; longer ones are known by their beginning.
+PHRASE_WORDS = 8
 
 
 def word_names(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,26 +31,16 @@ def word_names(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return Names(LOWER[data]).of(start, end), np.searchsorted(start, offsets)
 
 
-def walk_keys(words: np.ndarray, at: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """Keys of the windows that start at the words ``at``: for each walk and each of the ascending
-    ``lengths``, KEYS arrays of keys, each with the length in steps from which it is sampled."""
-    for walk in range(WALKS):
-        coins = np.concatenate([mixed(words, walk + 1), np.zeros(lengths[-1] + 1, np.uint64)])
-        place, step = at.astype(np.int64), 0
-        keys = {n: [np.full(len(at), k + 1, np.uint64) for k in range(KEYS)] for n in lengths}
-        chosen = {n: [set(np.random.default_rng([n, walk, k]).choice(n, SAMPLES, replace=False).tolist()) for k in range(KEYS)] for n in lengths}
-        for step in range(lengths[-1]):
-            here = coins[place]
-            for n in lengths:
-                for key, samples in zip(keys[n], chosen[n]):
-                    if step in samples:
-                        key += here
-                        key *= np.uint64(0xD6E8FEB86659FD93)
-            here >>= np.uint64(step)
-            here &= np.uint64(1)
-            place += here.view(np.int64)
-            if step + 1 in keys:
-                yield from ((step + 1, key) for key in keys[step + 1])
+def phrase_keys(words: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:
+    """For each of the ascending ``lengths``, keys of the phrases of so many words that start at every word.
+    The array is used again for the next length."""
+    names = np.concatenate([mixed(words), np.zeros(max(lengths, default=0), np.uint64)])
+    key = np.ones(len(words), np.uint64)
+    for n in range(1, max(lengths, default=0) + 1):
+        key += names[n - 1 : n - 1 + len(words)]
+        key *= np.uint64(0xD6E8FEB86659FD93)
+        if n in lengths:
+            yield key
 
 
 def best_match(item: list[int], text: list[int]) -> tuple[int, int]:
@@ -78,34 +65,36 @@ def best_match(item: list[int], text: list[int]) -> tuple[int, int]:
 
 
 class Items:
-    """Keys of the items' windows: each item has one at its start and one at its middle."""
+    """Keys of the items' phrases."""
 
     def __init__(self, ids: list[int | None], texts: list[str | None], edits: float) -> None:
         words, offsets = word_names(pa.array(texts, pa.string()))
         self.ids, self.edits = ids, edits
         self.words = [words[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])]
         self.kinds = [set(w) for w in self.words]
-        self.lengths, self.tables = [], []
-        sizes = np.diff(offsets)
-        window = np.array([max((n for least, n in STEPS.items() if least <= x), default=0) for x in sizes.tolist()], np.int64)
-        self.lengths = sorted(set(window[window > 0].tolist()))
-        if not self.lengths:
-            return
-        half = np.where(sizes - sizes // 2 >= window // 2, sizes // 2, 0)
-        at, item = np.concatenate([offsets[:-1], offsets[:-1] + half]), np.tile(np.arange(len(sizes)), 2)
-        for length, key in walk_keys(words, at, self.lengths):
-            own = np.flatnonzero(window[item] == length)
-            own = own[np.argsort(key[own])]
+        phrases: dict[int, list[tuple[int, int]]] = {}  # by length: (item, first word)
+        for i, item in enumerate(self.words):
+            if len(item) < LEAST_WORDS:
+                continue
+            parts = min(len(item), int(len(item) * edits) + 1)
+            cuts = [len(item) * k // parts for k in range(parts + 1)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                phrases.setdefault(min(b - a, PHRASE_WORDS), []).append((i, a))
+        self.lengths, self.tables = sorted(phrases), []
+        for n, key in zip(self.lengths, phrase_keys(words, self.lengths)):
+            item, shift = np.array(phrases[n], np.int64).T
+            own = key[offsets[item] + shift]
+            order = np.argsort(own)
             bits = max(16, min(24, int(len(own) * 64).bit_length()))
             seen = np.zeros(1 << bits, bool)
-            seen[key[own] >> np.uint64(64 - bits)] = True
-            self.tables.append((key[own], item[own], (at - offsets[item])[own], seen, np.uint64(64 - bits)))
+            seen[own >> np.uint64(64 - bits)] = True
+            self.tables.append((own[order], item[order], shift[order], seen, np.uint64(64 - bits)))
 
     def found(self, column: pa.Array | pa.ChunkedArray) -> list[tuple[int, int, int, int, int]]:
         """(text, item, first word, words, edits) of every item that a text holds; its best place alone."""
         words, offsets = word_names(column)
         met = []
-        for (_, key), (known, item, shift, seen, bits) in zip(walk_keys(words, np.arange(len(words)), self.lengths) if self.lengths else [], self.tables):
+        for key, (known, item, shift, seen, bits) in zip(phrase_keys(words, self.lengths), self.tables):
             hit = np.flatnonzero(seen[key >> bits])
             low, high = np.searchsorted(known, key[hit], "left"), np.searchsorted(known, key[hit], "right")
             n = high - low
@@ -115,12 +104,12 @@ class Items:
             return []
         met = np.concatenate(met)
         text = np.searchsorted(offsets, met[:, 2], "right") - 1
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best: dict[tuple[int, int], tuple[int, int]] = {}
         for t, i, start in np.unique(np.stack([text, met[:, 0], met[:, 1]], 1), axis=0).tolist():
             item = self.words[i]
             most = int(len(item) * self.edits)
             old = best.get((t, i))
-            if old and (old[0] == 0 or abs(old[2] - start) <= most):
+            if old and old[0] == 0:
                 continue
             a, b = max(offsets[t], start - most), min(offsets[t + 1], start + len(item) + most)
             part = words[a:b].tolist()
@@ -128,8 +117,8 @@ class Items:
                 continue  # each edit makes up for one missing word at most
             edits, end = best_match(item, part)
             if edits <= most and (old is None or edits < old[0]):
-                best[t, i] = (edits, int(a + end), start)
-        return [(t, i, max(0, end - len(self.words[i]) - int(offsets[t])), len(self.words[i]), edits) for (t, i), (edits, end, _) in best.items()]
+                best[t, i] = (edits, int(a + end))
+        return [(t, i, max(0, end - len(self.words[i]) - int(offsets[t])), len(self.words[i]), edits) for (t, i), (edits, end) in best.items()]
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame, edits: float = 0.2, key: str = "doc_id", text: str = "text") -> DataFrame:

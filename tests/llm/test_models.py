@@ -61,6 +61,18 @@ def test_edited_benchmark_items_are_found_and_others_are_not(spark, small):
     assert benchmark.benchmark_passages(docs.limit(0), table).count() == 0
 
 
+def test_items_are_found_with_as_many_edits_as_allowed(small, spark):
+    """A fifth of the words are replaced, removed or joined by another one, wherever they stand."""
+    draw = random.Random(8)
+    items = [(r["item_id"], r["text"]) for r in corpus.read(spark, small, "benchmark").collect()]
+    known = benchmark.Items(*zip(*items), 0.2)
+    for n in range(600):
+        words = re.findall(r"\w+", items[n % len(items)][1])
+        for at in sorted(draw.sample(range(len(words)), len(words) // 5), reverse=True):
+            words[at : at + 1] = draw.choice([["new"], [], [words[at], "new"]])
+        assert n % len(items) in {i for _, i, *_ in known.found(pa.array([" ".join(["before", *words, "after"])]))}
+
+
 def _exact(ids, x, query, k):
     score = (x * x[ids == query]).sum(1)
     order = [i for i in np.lexsort((ids, -score)) if ids[i] != query][:k]
