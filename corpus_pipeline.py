@@ -14,6 +14,9 @@ from tablelearn.llm import benchmark, corpus, quality, repeats, simhash
 from tablelearn.plans.common import write_and_read
 from tablelearn.session import scratch_dir
 
+#: Benchmark items of fewer words, such as one-word answers, stand in too many documents to remove those.
+LEAST_WORDS = 6
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
@@ -35,8 +38,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = benchmark.benchmark_passages(docs, corpus.read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    """Documents that hold no benchmark item of LEAST_WORDS words or more."""
+    held = benchmark.benchmark_passages(docs, corpus.read(spark, sf_dir, "benchmark"))
+    leaks = held.where(F.col("n_words") >= LEAST_WORDS).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.texts import LOWER, WORD, Names, blocks, flat_bytes, mixed, runs
 
-#: Items with fewer words than this are too common to search for.
-LEAST_WORDS = 6
 #: Benchmark bytes that are searched for in one pass over the corpus.
 BATCH_BYTES = 16_000_000
 #: Words of a phrase that are looked up; longer ones are known by their beginning.
@@ -74,10 +72,8 @@ class Items:
         self.kinds = [set(w) for w in self.words]
         phrases: dict[int, list[tuple[int, int]]] = {}  # by length: (item, first word)
         for i, item in enumerate(self.words):
-            if len(item) < LEAST_WORDS:
-                continue
             parts = min(len(item), int(len(item) * edits) + 1)
-            cuts = [len(item) * k // parts for k in range(parts + 1)]
+            cuts = [len(item) * k // parts for k in range(parts + 1)] if parts else []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 phrases.setdefault(min(b - a, PHRASE_WORDS), []).append((i, a))
         self.lengths, self.tables = sorted(phrases), []
@@ -127,9 +123,9 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, edits: float = 0.2, ke
     A document holds an item if some part of it is at most ``edits`` times the item's number of words
     away, counted in inserted, removed and replaced words (letters, digits and characters beyond
     ASCII; A-Z lower-cased). Columns: key, item_id, first_word (about where the passage starts),
-    n_words (of the item) and edits. Null and empty texts hold nothing, items of fewer than
-    LEAST_WORDS words are not searched for, repeated rows are reported each, and without items the
-    result is empty. Items are shipped to all tasks in batches of at most BATCH_BYTES (or one item);
+    n_words (of the item) and edits. Null and empty texts hold nothing, items
+    without words are in no text, repeated rows are reported each, and without items the result is
+    empty. Items are shipped to all tasks in batches of at most BATCH_BYTES (or one item);
     more batches mean more passes over the corpus.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

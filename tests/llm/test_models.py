@@ -52,6 +52,8 @@ def test_edited_benchmark_items_are_found_and_others_are_not(spark, small):
             at = draw.randrange(len(text) + 1)
             text[at:at] = passage
             want.add((n, item))
+        if "the" in " ".join(text).lower().split():
+            want.add((n, 902))
         docs.append((n, " ".join(text)))
     docs = spark.createDataFrame([*docs, (None, None), (-1, ""), (-2, "x " * 100_000)], "doc_id long, text string")
     table = spark.createDataFrame([*items, (900, None), (901, ""), (902, "the")], "item_id long, text string")
@@ -158,5 +160,7 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, odd):
             assert stage(spark, docs, odd).count() <= 3 * docs.count()
 
 
-def test_names_of_items_shorter_than_a_window():
-    assert benchmark.Items([1], ["one two three"], 0.2).found(pa.array(["one two three"])) == []
+def test_items_of_few_words_are_found():
+    known = benchmark.Items([1, 2, 3, 4], ["one two three", "Six", "a b c d e", ""], 0.2)
+    found = known.found(pa.array(["zero one two three", "one two four", "five, six", "a b x d e", "", None]))
+    assert sorted(found) == [(0, 0, 1, 3, 0), (2, 1, 1, 1, 0), (3, 2, 0, 5, 1)]
