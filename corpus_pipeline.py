@@ -18,17 +18,26 @@ from tablelearn.session import scratch_dir
 LEAST_WORDS = 6
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, ``row_id``: a doc_id may be null or shared. Written,
+    so that a row has the same number whenever it is read."""
+    return write_and_read(spark, docs.withColumn("row_id", F.monotonically_increasing_id()), scratch_dir(spark, "numbered"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
     return corpus.quality_of(spark, docs, sf_dir).where(F.col("score") >= quality.KEEP).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id. Documents
-    without doc_id can't be told apart and are all kept."""
-    near = simhash.near_duplicates(spark, docs, shingle=3, most_bits=3)
-    copies = near.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """One document of each group of near duplicates: the one with the smallest doc_id, or one
+    without doc_id if none has any."""
+    rows = numbered(spark, docs)
+    near = simhash.near_duplicates(spark, rows, shingle=3, most_bits=3, key="row_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    kept = near.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_id")
+    copies = near.select("row_id").join(kept, "row_id", "left_anti")
+    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +48,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item of LEAST_WORDS words or more."""
-    held = benchmark.benchmark_passages(docs, corpus.read(spark, sf_dir, "benchmark"))
-    leaks = held.where(F.col("n_words") >= LEAST_WORDS).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(spark, docs)
+    held = benchmark.benchmark_passages(rows, corpus.read(spark, sf_dir, "benchmark"), key="row_id")
+    leaks = held.where(F.col("n_words") >= LEAST_WORDS).select("row_id").distinct()
+    return rows.join(leaks, "row_id", "left_anti").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -154,6 +154,18 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, data_dir):
     assert corpus_pipeline.run(spark, source).select("doc_id").distinct().count() == left
 
 
+def test_pipeline_judges_rows_with_missing_or_shared_ids_by_their_own_text(spark, small):
+    """The documents are made up for this test."""
+    one, two, three = (" ".join(f"{w}{n}" for n in range(40)) for w in ("oak", "elm", "fir"))
+    docs = spark.createDataFrame([(None, one), (None, one), (1, two), (2, two), (2, three)], "doc_id long, text string")
+    left = corpus_pipeline.distinct_documents(spark, docs, small).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in left) == [(two, 1), (three, 2), (one, None)]
+    item = corpus.read(spark, small, "benchmark").first()["text"]
+    docs = spark.createDataFrame([(None, item), (None, one), (1, f"{two} {item}"), (1, three)], "doc_id long, text string")
+    left = corpus_pipeline.without_benchmark_items(spark, docs, small).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in left) == [(three, 1), (one, None)]
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, odd):
     for docs in (corpus.read(spark, odd, "documents"), corpus.read(spark, odd, "documents").limit(0)):
         for _, stage in corpus_pipeline.STAGES:
