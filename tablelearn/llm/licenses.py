@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,13 +39,11 @@ NOTICES = {
     "cc-by-nc-4.0": ["cc by nc 4 0", "creative commons attribution {non|noncommercial} [commercial] 4 0 international [public] [license]"],
     "cc-by-sa-4.0": ["cc by sa 4 0", "creative commons attribution {share|sharealike} [alike] 4 0 international [public] [license]"],
     "mit-notice": ["{released|licensed|distributed|available} under the [terms of the] mit license"],
-    "mit-text": [
-        "permission is hereby granted free of charge to any person obtaining a copy of this {software|font} [and associated documentation files] [the software] "
-        "to deal in the software without restriction"
-    ],
-    "bsd-text": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
 }
 
+#: Whole license texts, with all their conditions: a text with other conditions is another license.
+NOTICES |= {f.name.removesuffix(".txt"): [f.read_text("utf-8")] for f in files(__package__).joinpath("license_texts").iterdir() if f.name.endswith("-text.txt")}
+
 
 @dataclass
 class Automaton:
