@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm import benchmark, language_model, licenses, neighbours, packing, quality, repeats, shards, simhash
+from tablelearn.llm import benchmark, byte_pairs, language_model, lexical, licenses, negatives, neighbours, packing, quality, repeats, shards, simhash
 from tablelearn.llm.tokens import vocabulary_path
 from tablelearn.plans.common import write_and_read
 from tablelearn.session import scratch_dir, table_path
@@ -93,3 +93,21 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = read(spark, source_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def byte_pair_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of byte-level tokens of every document, with checksums of the ids and of the text that they give back."""
+    path = byte_pairs.vocabulary_path()
+    found = byte_pairs.encoded(read(spark, source_dir, "documents"), path)
+    back = byte_pairs.decoded(F.col("ids"), path)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"), F.sha2(back, 256).alias("decoded_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return lexical.ranked(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"), k=50)
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector."""
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
