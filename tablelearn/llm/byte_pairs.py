@@ -30,7 +30,7 @@ from tablelearn.llm.texts import blocks as slices_of
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: What counts as one word to encode.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 4_000_000
 #: Documents whose words are encoded beforehand, so that blocks needn't encode common words again. The number
 #: changes the work, not the result.
 COMMON_DOCUMENTS = 10_000

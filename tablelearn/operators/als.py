@@ -23,8 +23,15 @@ from tablelearn.operators.top_products import top_products
 # Factor tables of at most this size are broadcast to the scoring joins.
 BROADCAST_MAX_BYTES = 128 << 20
 
-# Blocks of users and of items that the factorisation works on.
-BLOCKS = 8
+# Ratings that one block of users or items of the factorisation holds on average, and the fewest blocks.
+RATINGS_PER_BLOCK = 5_000_000
+FEWEST_BLOCKS = 8
+
+
+def blocks_for(n_ratings: int) -> int:
+    """Blocks of users and of items for a number of ratings. The start values depend on them, so they follow the
+    data and not the cluster: the same ratings give the same model everywhere."""
+    return max(FEWEST_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK))
 
 
 def broadcast_if_small(factors: DataFrame, rank: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
@@ -97,10 +104,10 @@ def fit_als(
     alpha: float = 1.0,
     seed: int = 11,
     rating_col: str = "rating",
-    blocks: int = BLOCKS,
+    blocks: int | None = None,
 ) -> FactorModel:
-    """Explicit or implicit-feedback ALS. The start values depend on the number of blocks, so it is a
-    parameter of the model and not taken from the cluster's size; raise it for larger inputs."""
+    """Explicit or implicit-feedback ALS, by as many tasks as ``blocks``, by default ``blocks_for`` the ratings."""
+    blocks = blocks or blocks_for(ratings.count())
     als = ALS(
         rank=rank,
         maxIter=iterations,

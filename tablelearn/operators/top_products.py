@@ -1,10 +1,10 @@
 """The k largest inner products of every left vector with all right vectors, exactly.
 
-Both sides are dealt into blocks by a hash of the id. Each pair of blocks is one small group that
-keeps at most k products per left vector, and the best k of all blocks are then picked per vector, so
-nothing grows with the number of right vectors but the work itself. Products are summed in double
-precision in the order of the components: equal vectors have equal products wherever they stand, and
-ties go to the smaller right id.
+Right vectors stand in blocks by descending length. A product is at most the product of both lengths, so a
+left vector is first compared with the longest right ones, and it goes on only to blocks, and within a block
+only to vectors, that can still reach its k-th best product. Each pair of blocks is one small group that keeps at
+most k products per left vector. Products are summed in double precision in the order of the components:
+equal vectors have equal products wherever they stand, and ties go to the smaller right id.
 """
 
 from __future__ import annotations
@@ -14,48 +14,73 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.session import scratch_dir
+
 BLOCK_ROWS = 32_768
 FEWEST_ROWS = 256
 PAIRS_PER_TASK = 16
-# Products that a task holds at a time.
+# Products that a task holds at a time, and right vectors among them.
 SLICE = 1 << 20
+STEP = 1024
+# Lengths and products are rounded; a bound must not rule out an equal product for that.
+MARGIN = 1 + 1e-9
 
 
-def _best(left: np.ndarray, right: np.ndarray, k: int, skip: list) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and values of the k largest products of each left row, the first of equal ones first;
-    -inf marks places left over. ``skip`` holds, per left row, the right positions that don't count."""
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     scores = np.zeros((len(left), len(right)))
     for j in range(left.shape[1]):
         scores += left[:, j, None] * right[None, :, j]
-    for row, places in enumerate(skip):
-        scores[row, places] = -np.inf
-    rows = np.arange(len(left))
-    found = np.empty((k, len(left)), dtype=np.int64)
-    values = np.empty((k, len(left)))
+    return scores
+
+
+def _largest(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and values of the k largest scores of each row. ``ids`` ascend, so the first of equal scores is taken."""
+    rows = np.arange(len(scores))
+    found, values = np.empty((len(scores), k), dtype=ids.dtype), np.empty((len(scores), k))
     for rank in range(k):
-        found[rank] = scores.argmax(axis=1)
-        values[rank] = scores[rows, found[rank]]
-        scores[rows, found[rank]] = -np.inf
-    return found.T, values.T
+        best = scores.argmax(axis=1)
+        found[:, rank], values[:, rank] = ids[best], scores[rows, best]
+        scores[rows, best] = -np.inf
+    return found, values
+
+
+def _best(left: np.ndarray, right: np.ndarray, ids: np.ndarray, k: int, skip: list, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Right ids and values of the k largest products of each left row, ties by id; -inf marks places left over.
+
+    ``skip`` holds, per left row, the right ids that don't count. Products below ``least`` may be left out.
+    """
+    lengths, reach = np.sqrt((right**2).sum(axis=1)), np.sqrt((left**2).sum(axis=1)) * MARGIN
+    order = np.argsort(-lengths, kind="stable")
+    found, values = np.zeros((len(left), k), dtype=ids.dtype), np.full((len(left), k), -np.inf)
+    for at in range(0, len(ids), STEP):
+        open_ = np.flatnonzero(reach * lengths[order[at]] >= np.maximum(values[:, -1], least))
+        if not len(open_):
+            break
+        some = order[at : at + STEP]
+        some = some[np.argsort(ids[some])]
+        scores = _products(left[open_], right[some])
+        for row, of in enumerate(open_):
+            if len(skip[of]):
+                scores[row, np.isin(ids[some], skip[of])] = -np.inf
+        more = _largest(scores, ids[some], min(k, len(some)))
+        both, scores = (np.concatenate(x, axis=1) for x in zip((found[open_], values[open_]), more))
+        place = np.lexsort((both, -scores), axis=1)[:, :k]
+        found[open_], values[open_] = (np.take_along_axis(x, place, axis=1) for x in (both, scores))
+    return found, values
 
 
 def _block_products(k: int):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         parts = []
         if len(left) and len(right):
-            right = right.sort_values("right_id")
-            ids = right["right_id"].to_numpy()
-            vectors = np.stack(right["right_v"].to_numpy())
-            most = min(k, len(ids))
-            step = max(1, SLICE // len(ids))
+            ids, vectors = right["right_id"].to_numpy(), np.stack(right["right_v"].to_numpy())
+            most, step = min(k, len(ids)), max(1, SLICE // min(STEP, len(ids)))
             for at in range(0, len(left), step):
                 some = left.iloc[at : at + step]
-                skip = [[] if s is None else np.flatnonzero(np.isin(ids, s)) for s in some["skip"]]
-                found, values = _best(np.stack(some["left_v"].to_numpy()), vectors, most, skip)
+                skip = [[] if s is None else s for s in some["skip"]]
+                found, values = _best(np.stack(some["left_v"].to_numpy()), vectors, ids, most, skip, some["least"].to_numpy())
                 parts.append(
-                    pd.DataFrame(
-                        {"left_id": np.repeat(some["left_id"].to_numpy(), most), "right_id": ids[found.ravel()], "score": values.ravel()}
-                    )
+                    pd.DataFrame({"left_id": np.repeat(some["left_id"].to_numpy(), most), "right_id": found.ravel(), "score": values.ravel()})
                 )
         out = pd.concat(parts) if parts else pd.DataFrame({"left_id": [], "right_id": [], "score": []})
         return out[out["score"] > -np.inf]
@@ -67,6 +92,23 @@ def _block(column: str, n: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
 
 
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x))
+
+
+def _by_length(right: DataFrame, n_blocks: int) -> tuple[DataFrame, list[float]]:
+    """``right`` with a column rb, the block in order of descending length, and the longest length of each block.
+    Written, so that every later step sees the same blocks."""
+    if n_blocks == 1:
+        return right.withColumn("rb", F.lit(0)), [float("inf")]
+    ranged = right.withColumn("length", _length("right_v")).repartitionByRange(n_blocks, F.desc("length"), F.xxhash64("right_id"))
+    path = scratch_dir(right.sparkSession, "by-length")
+    ranged.withColumn("rb", F.spark_partition_id()).write.parquet(path)
+    right = right.sparkSession.read.parquet(path)
+    longest = {r["rb"]: r["longest"] for r in right.groupBy("rb").agg(F.max("length").alias("longest")).collect()}
+    return right.drop("length"), [longest.get(b, -1.0) for b in range(max(longest, default=0) + 1)]
+
+
 def top_products(left: DataFrame, right: DataFrame, k: int, skip: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """left_id, rank (1 = largest), right_id, score of the k largest products of every left vector.
 
@@ -78,20 +120,38 @@ def top_products(left: DataFrame, right: DataFrame, k: int, skip: DataFrame | No
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     left = left.toDF("left_id", "left_v").withColumn("left_v", F.col("left_v").cast("array<double>"))
     right = right.toDF("right_id", "right_v").withColumn("right_v", F.col("right_v").cast("array<double>"))
-    n_rows, n_right = left.count(), max(1, -(-right.count() // block_rows))
-    # Small inputs still get two pairs of blocks a task, if these hold enough rows; blocks don't change the result.
-    n_left = max(1, -(-n_rows // block_rows), min(-(-2 * tasks // n_right), n_rows // FEWEST_ROWS))
-    left = left.withColumn("lb", _block("left_id", n_left)).withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))))
-    if skip is None:
-        left = left.withColumn("skip", F.lit(None).cast("array<int>"))
-    else:
-        pairs = skip.toDF("left_id", "right_id").withColumn("rb", _block("right_id", n_right))
-        left = left.join(pairs.groupBy("left_id", "rb").agg(F.collect_set("right_id").alias("skip")), ["left_id", "rb"], "left")
-    right = right.withColumn("rb", _block("right_id", n_right)).withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1))))
-    # A stated number of partitions keeps adaptive execution from joining small blocks into one task.
-    n_parts = max(tasks, n_left * n_right // PAIRS_PER_TASK)
-    left, right = (side.repartition(n_parts, "lb", "rb") for side in (left, right))
+    n_rows = left.count()
+    right, longest = _by_length(right, max(1, -(-right.count() // block_rows)))
     schema = f"left_id {left.schema['left_id'].dataType.simpleString()}, right_id {right.schema['right_id'].dataType.simpleString()}, score double"
-    best = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb")).applyInPandas(_block_products(k), schema)
     order = Window.partitionBy("left_id").orderBy(F.col("score").desc(), "right_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("left_id", "rank", "right_id", "score")
+
+    def best(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    def compared(left: DataFrame, right: DataFrame, n_blocks: int) -> DataFrame:
+        """The k best of each block that ``left``, with columns rb and least, is sent to."""
+        # Small inputs still get two pairs of blocks a task, if these hold enough rows; blocks don't change the result.
+        n_left = max(1, -(-n_rows // block_rows), min(-(-2 * tasks // n_blocks), n_rows // FEWEST_ROWS))
+        left = left.withColumn("lb", _block("left_id", n_left))
+        if skip is None:
+            left = left.withColumn("skip", F.lit(None).cast("array<int>"))
+        else:
+            pairs = skip.toDF("left_id", "right_id").join(right.select("right_id", "rb"), "right_id")
+            left = left.join(pairs.groupBy("left_id", "rb").agg(F.collect_set("right_id").alias("skip")), ["left_id", "rb"], "left")
+        other = right.withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1))))
+        # A stated number of partitions keeps adaptive execution from joining small blocks into one task.
+        n_parts = max(tasks, n_left * n_blocks // PAIRS_PER_TASK)
+        left, other = (side.repartition(n_parts, "lb", "rb") for side in (left, other))
+        return left.groupBy("lb", "rb").cogroup(other.groupBy("lb", "rb")).applyInPandas(_block_products(k), schema)
+
+    found = compared(left.withColumn("rb", F.lit(0)).withColumn("least", F.lit(float("-inf"))), right.where("rb = 0"), 1)
+    if len(longest) > 1:
+        path = scratch_dir(spark, "longest")
+        found.write.parquet(path)
+        found = spark.read.parquet(path)
+        least = best(found).where(F.col("rank") == k).select("left_id", F.col("score").alias("least"))
+        later = F.array(*[F.struct(F.lit(b).alias("rb"), F.lit(x).alias("longest")) for b, x in enumerate(longest) if b])
+        left = left.join(least, "left_id", "left").fillna(float("-inf"), "least").withColumn("length", _length("left_v") * MARGIN)
+        left = left.withColumn("block", F.explode(F.filter(later, lambda b: F.col("length") * b["longest"] >= F.col("least"))))
+        found = found.unionByName(compared(left.select("left_id", "left_v", "least", "block.rb"), right.where("rb > 0"), len(longest) - 1))
+    return best(found).select("left_id", "rank", "right_id", "score")

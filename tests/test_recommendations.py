@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators.ingest import parse_colon_ratings
 from tablelearn.operators.split import assign_split
+from tablelearn.operators import top_products as products
+from tablelearn.operators.als import blocks_for, fit_als
 from tablelearn.operators.top_products import top_products
 from tablelearn.plans import recommendation
 from tablelearn.sources.tables import read_table
@@ -38,6 +40,39 @@ def test_top_products_equal_brute_force(spark, block_rows):
     assert top_products(frames[0].where("id < 0"), frames[1], 10).isEmpty()
 
 
+def test_long_vectors_spare_comparisons_with_short_ones(monkeypatch):
+    rng = np.random.default_rng(6)
+    left, right = rng.normal(size=(200, 10)), rng.normal(size=(20_000, 10)) * rng.lognormal(0, 1, (20_000, 1))
+    compared, multiply = [], products._products
+    monkeypatch.setattr(products, "_products", lambda a, b: compared.append(len(a) * len(b)) or multiply(a, b))
+    found, values = products._best(left, right, np.arange(20_000), 10, [[]] * 200, np.full(200, -np.inf))
+    assert (found == np.argsort(-multiply(left, right), axis=1, kind="stable")[:, :10]).all()
+    assert sum(compared) < 0.25 * 200 * 20_000
+
+
+def test_short_vectors_are_not_sent_to_far_blocks(spark):
+    rng = np.random.default_rng(7)
+    left = [(i, rng.normal(size=4).tolist()) for i in range(300)]
+    right = [(i, (rng.normal(size=4) * 0.9 ** (i // 20)).tolist()) for i in range(1000)]
+    frames = [spark.createDataFrame(rows, "id int, v array<double>") for rows in (left, right)]
+    got = {(r["left_id"], r["rank"]): r["right_id"] for r in top_products(*frames, 5, block_rows=100).collect()}
+    assert got == {(i, rank): j for i, rank, j, _ in best(left, right, 5)}
+
+
+def test_factors_follow_the_ratings_and_not_the_cluster(spark, small):
+    assert [blocks_for(n) for n in (0, 1000, 40_000_000, 40_000_001, 10**10)] == [8, 8, 8, 9, 2000]
+    rows = recommendation.ratings(spark, small).cache()
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for tasks in (3, 17):
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+        factors = fit_als(rows.repartition(tasks), iterations=3, reg=0.1).factors()
+        found.append({(r["side"], r["id"]): r["factors"] for r in factors.collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0].keys() == found[1].keys()
+    assert max(np.abs(np.subtract(v, found[1][k])).max() for k, v in found[0].items()) < 1e-3
+
+
 def test_chosen_users_get_their_rows_of_the_whole_job(spark, small):
     rows = [r for r in parse_colon_ratings(read_table(spark, small, "colon_rating_lines")).where("reason is null").collect() if r["received_at"]]
     newest = max(r["received_at"] for r in rows)
