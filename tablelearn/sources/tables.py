@@ -65,7 +65,11 @@ def read_text_table(spark: SparkSession, source_dir: str, name: str) -> DataFram
     """The text files under ``<source_dir>/<name>/`` as a line table. ``file`` is the path below that folder,
     so keyed splits stay the same when the folder moves; columns that text can't hold are null."""
     folder = f"{source_dir.rstrip('/')}/{name}"
-    lines = read_text_lines(spark, folder)
+    return as_table(read_text_lines(spark, folder), folder, name)
+
+
+def as_table(lines: DataFrame, folder: str, name: str) -> DataFrame:
+    """Text lines with the columns of a line table, and ``file`` as the path below ``folder``."""
     root = re.sub(r"^([\w+.-]+:)?(\.{0,2}/)*", "/", folder)
     path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     lines = lines.withColumn("file", F.regexp_replace(path, rf"^.*?\Q{root}\E/", ""))
@@ -87,16 +91,27 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = "\n")
     """
     reader = spark.read.option("recursiveFileLookup", True)
     reader = reader if line_sep is None else reader.option("lineSep", line_sep)
-    lines = reader.text(path).select(
-        "value",
-        F.input_file_name().alias("file"),
-        F.input_file_block_start().alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
+    return numbered(placed(reader.text(path)))
+
+
+def stream_text_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """Plain text files as they arrive under a folder. A file comes whole in one micro-batch, in which ``numbered``
+    gives its lines their numbers."""
+    reader = spark.readStream.option("recursiveFileLookup", True).option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch)
+    return placed(reader.text(path))
+
+
+def placed(lines: DataFrame) -> DataFrame:
+    """Lines with their file and the start of the split that holds them."""
+    return lines.select("value", F.input_file_name().alias("file"), F.input_file_block_start().alias("_block"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Lines with ``line_no``, from the splits that ``placed`` tells."""
+    lines = lines.withColumn("_id", F.monotonically_increasing_id())
     splits = lines.groupBy("file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = lines.join(splits, ["file", "_block"])
-    return numbered.select(
+    return lines.join(splits, ["file", "_block"]).select(
         "value", "file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no")
     )
