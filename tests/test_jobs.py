@@ -8,6 +8,8 @@ dot products in numpy, the batch job for a stream, or a second merge of the same
 import math
 import os
 import shutil
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -448,6 +450,46 @@ def test_store_refuses_a_run_on_an_outdated_version(spark, tmp_path, monkeypatch
         store.merge(lines, "b")
 
 
+def test_of_two_merges_at_once_only_one_commits(spark, tmp_path, monkeypatch):
+    store, both = LineStore(spark, str(tmp_path / "a store"), buckets=4), threading.Barrier(2)
+    store.merge(spark.createDataFrame([(0, "first")], "user_id int, value string"), "first")
+    commit = store._commit
+    monkeypatch.setattr(store, "_commit", lambda *args: (both.wait(60), commit(*args)))
+
+    def merge(run):
+        try:
+            store.merge(spark.createDataFrame([(1, run)], "user_id int, value string"), run)
+            return run
+        except FileExistsError:
+            return None
+
+    with ThreadPoolExecutor(2) as pool:
+        done = [run for run in pool.map(merge, ("a", "b")) if run]
+    assert len(done) == 1
+    assert {(r["user_id"], r["value"]) for r in store.read().collect()} == {(0, "first"), (1, done[0])}
+
+
+def test_a_run_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    store = LineStore(spark, str(tmp_path), buckets=16)
+    lines = spark.range(1000).select(F.col("id").cast("int").alias("user_id"), F.lit("old").alias("value"))
+    store.merge(lines, "all")
+    before = store.latest()["buckets"]
+    store.merge(lines.where("user_id = 7").withColumn("value", F.lit("new")), "one")
+    changed = [b for b, (x, y) in enumerate(zip(before, store.latest()["buckets"])) if x != y]
+    assert len(changed) == 1 and len(os.listdir(tmp_path / "data" / store.latest()["buckets"][changed[0]])) <= 3
+    rows = store.read().collect()
+    assert len(rows) == 1000 and [r["user_id"] for r in rows if r["value"] == "new"] == [7]
+
+
+def test_a_batch_of_the_running_summary_reads_only_the_last_total(spark, tmp_path):
+    ids = spark.range(5)
+    for batch in (0, 1, 2, 2, 3):
+        streaming._carry_total(ids.where(F.col("id") <= batch), str(tmp_path), batch)
+        if batch == 1:
+            os.rename(tmp_path / "batch_id=0", tmp_path / "_gone")
+    assert spark.read.parquet(str(tmp_path / "batch_id=3")).first()["n"] == 1 + 2 + 3 + 4
+
+
 def test_new_ratings_under_the_same_path_make_a_new_run(spark, tmp_path):
     source, rows = str(tmp_path / "in"), [(f"{u} {i} {1 + (u * i) % 5}", "f", u * 10 + i) for u in range(6) for i in range(10)]
     runs = []
