@@ -4,37 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelearn.session import scratch_dir
 
 
-def quantiles(spark: SparkSession, values: DataFrame, shares: tuple[float, ...]) -> DataFrame:
-    """grp, share, quantile for a table (grp, value): the value at position share * (n - 1) of the group's
-    ascending order, interpolated linearly between neighbours.
+def running_counts(spark: SparkSession, counts: DataFrame, group: list[str]) -> DataFrame:
+    """``counts`` (the group's columns, value and n, once for each value) with upto, the group's count up to the value,
+    and total.
 
-    Equal values are counted first and then range-partitioned, so that a running count needs only the
-    partitions' totals: no group is sorted in one task, as an exact percentile aggregate would.
+    Values are range-partitioned, so that a running count needs only the partitions' totals: no group is sorted in
+    one task.
     """
-    path = scratch_dir(spark, "quantiles")
-    counts = values.toDF("grp", "value").groupBy("grp", "value").agg(F.count(F.lit(1)).alias("n"))
-    counts.repartitionByRange("grp", "value").withColumn("part", F.spark_partition_id()).write.parquet(path)
-    counts = spark.read.schema("grp int, value double, n bigint, part int").parquet(path)
-    totals = counts.groupBy("grp", "part").agg(F.sum("n").alias("in_part"))
-    parts = Window.partitionBy("grp").orderBy("part")
+    path = scratch_dir(spark, "running-counts")
+    counts.repartitionByRange(*group, "value").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    counts = spark.read.schema(T.StructType([*counts.schema.fields, T.StructField("part", T.IntegerType())])).parquet(path)
+    totals = counts.groupBy(*group, "part").agg(F.sum("n").alias("in_part"))
+    parts = Window.partitionBy(*group).orderBy("part")
     totals = totals.select(
-        "grp",
+        *group,
         "part",
         (F.sum("in_part").over(parts) - F.col("in_part")).alias("before"),
-        F.sum("in_part").over(Window.partitionBy("grp")).alias("total"),
+        F.sum("in_part").over(Window.partitionBy(*group)).alias("total"),
     )
+    within = Window.partitionBy(*group, "part").orderBy("value")
+    placed = counts.withColumn("upto", F.sum("n").over(within)).join(totals, [*group, "part"])
+    return placed.withColumn("upto", F.col("upto") + F.col("before")).drop("part", "before")
+
+
+def quantiles(spark: SparkSession, values: DataFrame, shares: tuple[float, ...]) -> DataFrame:
+    """grp, share, quantile for a table (grp, value): the value at position share * (n - 1) of the group's
+    ascending order, interpolated linearly between neighbours. Equal values are counted first."""
+    counts = values.toDF("grp", "value").groupBy("grp", "value").agg(F.count(F.lit(1)).alias("n"))
     wanted = F.explode(F.array(*[F.struct(F.lit(s).alias("share"), (F.lit(s) * (F.col("total") - 1)).alias("position")) for s in shares]))
-    within = Window.partitionBy("grp", "part").orderBy("value")
     placed = (
-        counts.withColumn("upto", F.sum("n").over(within))
-        .join(F.broadcast(totals), ["grp", "part"])
-        .withColumn("last", F.col("before") + F.col("upto") - 1)
-        .withColumn("first", F.col("last") - F.col("n") + 1)
-        .select("grp", "value", "first", "last", wanted.alias("w"))
+        running_counts(spark, counts, ["grp"])
+        .select("grp", "value", (F.col("upto") - F.col("n")).alias("first"), (F.col("upto") - 1).alias("last"), wanted.alias("w"))
         .select("grp", "value", "first", "last", "w.share", "w.position")
     )
 
