@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.texts import SPACE, flat_bytes
 from tablelearn.llm.texts import blocks as slices_of
+from tablelearn.plans.common import write_and_read
+from tablelearn.session import scratch_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: What counts as one word to encode.
@@ -33,8 +35,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_BYTES = 4_000_000
 #: Documents whose words are encoded beforehand, so that blocks needn't encode common words again. The number
 #: changes the work, not the result.
-COMMON_DOCUMENTS = 10_000
-COMMON_WORDS = 400_000
+COMMON_DOCUMENTS = 40_000
+COMMON_WORDS = 600_000
 _BUCKETS = 1 << 15
 #: Stands for a word's ends and for "these two make no token".
 _NONE = chr(0x10FFFF)
@@ -186,11 +188,17 @@ def _one_list(values: pa.ChunkedArray | pa.Array | np.ndarray) -> pa.ListArray:
 
 
 def _common_words(docs: DataFrame, key: str, text: str, path: str) -> pa.Table:
-    """Columns word and tokens for the words of some COMMON_DOCUMENTS documents, COMMON_WORDS at most."""
+    """Columns word and tokens for the words that stand in most blocks of some COMMON_DOCUMENTS documents,
+    COMMON_WORDS at most."""
     share = COMMON_DOCUMENTS / max(1, docs.count())
     some = docs.sample(share, seed=11) if share < 1 else docs
-    words = _blocks(some, key, text, pa.array([], pa.string())).select(F.explode("new").alias("word")).distinct().limit(COMMON_WORDS)
-    return words.select("word", merged(F.col("word").cast("binary"), path).alias("tokens")).toArrow()
+    words = _blocks(some, key, text, pa.array([], pa.string())).select(F.explode("new").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("blocks"))
+    words = write_and_read(docs.sparkSession, words, scratch_dir(docs.sparkSession, "words"))
+    least, n = 1 << 62, 0
+    for blocks, held in words.groupBy("blocks").count().orderBy(F.desc("blocks")).collect():
+        n += held
+        least = blocks if n <= COMMON_WORDS else least
+    return words.where(F.col("blocks") >= least).select("word", merged(F.col("word").cast("binary"), path).alias("tokens")).toArrow()
 
 
 def _ids(tokens: pa.ChunkedArray | pa.Array, id_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
