@@ -15,7 +15,7 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -160,20 +160,24 @@ def _blocks(docs: DataFrame, key: str, text: str, common: pa.Array) -> DataFrame
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
 
+    def words_of(table: pa.Table, split: Callable) -> pa.RecordBatch:
+        chunks, per_text = _chunks(table["text"])
+        found = [split(c) for c in chunks.dictionary.to_pylist()]
+        words = pa.array([w for f in found for w in f], pa.string()).dictionary_encode()
+        place = pc.index_in(words.dictionary, value_set=common)
+        new = words.dictionary.filter(pc.is_null(place))
+        number = np.array(pc.fill_null(place, -1), np.int32)
+        number[number < 0] = len(common) + np.arange(len(new))
+        columns = table["key"], per_text, chunks.indices, np.fromiter(map(len, found), np.int32, len(found)), number[np.asarray(words.indices)], new
+        return pa.RecordBatch.from_arrays([_one_list(c) for c in columns], ["keys", "chunks_of_text", "chunks", "words_of_chunk", "words", "new"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
         split = regex.compile(PATTERN).findall
         for table in _gathered(batches):
-            chunks, per_text = _chunks(table["text"])
-            found = [split(c) for c in chunks.dictionary.to_pylist()]
-            words = pa.array([w for f in found for w in f], pa.string()).dictionary_encode()
-            place = pc.index_in(words.dictionary, value_set=common)
-            new = words.dictionary.filter(pc.is_null(place))
-            number = np.array(pc.fill_null(place, -1), np.int32)
-            number[number < 0] = len(common) + np.arange(len(new))
-            columns = table["key"], per_text, chunks.indices, np.fromiter(map(len, found), np.int32, len(found)), number[np.asarray(words.indices)], new
-            yield pa.RecordBatch.from_arrays([_one_list(c) for c in columns], ["keys", "chunks_of_text", "chunks", "words_of_chunk", "words", "new"])
+            yield words_of(table, split)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(cut, f"keys array<{kind}>, {_NUMBERS}, new array<string>")
 
@@ -226,11 +230,8 @@ def encoded(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text")
         for batch in batches:
             for row in range(batch.num_rows):
                 one = {name: batch[name].slice(row, 1).flatten() for name in batch.schema.names}
-                per_text, chunks, per_chunk, words = (np.asarray(one[n]) for n in ("chunks_of_text", "chunks", "words_of_chunk", "words"))
-                new_ids, new_count = _ids(one["tokens"], id_of)
-                pool, count = np.concatenate([common_ids, new_ids]), np.concatenate([common_count, new_count])
-                pool, count = _joined(_starts(count)[words], count[words], pool), _sums(count[words], per_chunk)
-                at = _starts(count)
+                per_text, chunks = np.asarray(one["chunks_of_text"]), np.asarray(one["chunks"])
+                at, count, pool = chunk_ids(one)
                 stops = np.concatenate([[0], np.cumsum(per_text)])
                 for a in range(0, len(per_text), 1000):
                     some = per_text[a : a + 1000]
@@ -240,6 +241,14 @@ def encoded(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text")
                     packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids)])
                     lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
                     yield pa.RecordBatch.from_arrays([one["keys"].slice(a, len(some)), lists, packed.cast(pa.binary())], [key, "ids", "packed"])
+            pa.default_memory_pool().release_unused()
+
+    def chunk_ids(one: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each distinct chunk of a block start, how many there are, and all of them."""
+        words, (new_ids, new_count) = np.asarray(one["words"]), _ids(one["tokens"], id_of)
+        pool, count = np.concatenate([common_ids, new_ids]), np.concatenate([common_count, new_count])
+        pool, count = _joined(_starts(count)[words], count[words], pool), _sums(count[words], np.asarray(one["words_of_chunk"]))
+        return _starts(count), count, pool
 
     return blocks.withColumn("tokens", tokens).drop("new").mapInArrow(put_together, f"`{key}` {kind}, ids array<int>, packed binary")
 
