@@ -207,7 +207,7 @@ def _common_words(docs: DataFrame, key: str, text: str, path: str) -> pa.Table:
 
 def _ids(tokens: pa.ChunkedArray | pa.Array, id_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of words whose tokens are written as characters, one after the other, and ids per word."""
-    points = np.frombuffer("".join(tokens.to_pylist()).encode("utf-32-le"), np.uint32)
+    points = np.frombuffer(flat_bytes(tokens)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     return id_of[np.where(points < 0xD800, points, points - 0x800)], np.asarray(pc.utf8_length(tokens))
 
 
