@@ -1,8 +1,8 @@
 """License notices found by templates with optional and replaceable wording.
 
 A template is plain text with markup: ``[words]`` may be left out, ``{pattern}`` stands for one word that
-the regular expression matches in full, and ``{pattern*}`` for any number of such words, none included. All other wording is mandatory and has to
-match word by word. Templates are compiled into one automaton over words, which follows every place where a
+the regular expression matches in full, and ``{pattern*}`` for up to MOST_FREE such words, none included. All
+other wording is mandatory and has to match word by word. Templates are compiled into one automaton over words, which follows every place where a
 notice may begin.
 """
 
@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 #: Every byte that is no part of a word becomes a space, and A-Z become a-z.
 _WORDS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
+#: Words that ``{pattern*}`` takes at most: enough for the names of several holders, too few to reach from one
+#: notice into the next and skip the conditions between them.
+MOST_FREE = 25
+
 #: Phrases that name a license, whatever stands around them.
 PHRASES = {
     "gpl": ["gnu general public license"],
@@ -89,11 +93,13 @@ def compiled(phrases: dict[str, list[str]] = PHRASES, notices: dict[str, list[st
                     elif token == "]":
                         a.skips[opened.pop()].append(state)
                     elif token.endswith("*}"):
-                        loop = new()
-                        a.skips[state].append(loop)
-                        a.patterns[loop].append((re.compile(token[1:-2]), loop))
-                        state = new()
-                        a.skips[loop].append(state)
+                        after, free = new(), re.compile(token[1:-2])
+                        a.skips[state].append(after)
+                        for _ in range(MOST_FREE):
+                            a.patterns[state].append((free, new()))
+                            state = a.patterns[state][-1][1]
+                            a.skips[state].append(after)
+                        state = after
                     else:
                         after = new()
                         if token[0] == "{":
@@ -125,7 +131,8 @@ def license_notices(docs: DataFrame, automaton: Automaton | None = None, key: st
 
     Words are runs of digits, letters and characters beyond ASCII, A-Z lower-cased. ``notices`` lists every
     match as (start, stop, label, phrase), counted in words; phrase is true for plain phrases. Null and
-    empty texts have no words and no notices; repeated rows and null keys are reported each.
+    empty texts have no words and no notices; repeated rows and null keys are reported each. Time grows with a
+    text's length, however many notices it holds, as no template reaches further than its own words and MOST_FREE more for each free part.
     """
     automaton = automaton or compiled()
     first = automaton.reach([0])
