@@ -54,6 +54,8 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, length: int = 51
     Sequences are numbered by input partition, so ``docs`` has to give the same partitions when read twice,
     as files and checkpoints do; a partition that changes meanwhile fails the job.
     """
+    if max(end_id, encoder(vocabulary).tokenizer.get_vocab_size() - 1) >= 1 << 16:
+        raise ValueError(f"{vocabulary} has ids that 16 bits can't hold")
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
 
