@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablelearn.llm import dealing
 from tablelearn.llm.texts import Names, flat_bytes, mixed, runs
@@ -202,7 +203,7 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
     for level in (2, 3, 4):
         asked = grouped.cogroup(answers.groupBy("part")).applyInArrow(further(level), dealing.QUESTIONS)
         answers = dealing.answered(asked, ANSWERS[level])
-    row = texts.schema["row"].dataType.simpleString()
-    schema = f"row {row}, text {'string' if as_text else 'binary'}, repeats struct<n_bytes: bigint, n_removed: bigint, spans: array<struct<start: bigint, stop: bigint>>>"
+    found = StructType.fromDDL(f"text {'string' if as_text else 'binary'}, repeats struct<n_bytes: bigint, n_removed: bigint, spans: array<struct<start: bigint, stop: bigint>>>")
+    schema = StructType([texts.schema["row"], *found])  # the row's own type, which knows the columns that are never null
     result = grouped.cogroup(answers.groupBy("part")).applyInArrow(cut, schema)
     return result.select([F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns] + ["repeats"])

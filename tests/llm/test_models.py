@@ -154,6 +154,16 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, data_dir):
     assert corpus_pipeline.run(spark, source).select("doc_id").distinct().count() == left
 
 
+def test_pipeline_stages_keep_the_columns_they_are_given(spark, small):
+    """Columns with the names that operators use for their own, and none for the length."""
+    docs = corpus.read(spark, small, "documents").select("doc_id", "text", *(F.lit(n).alias(c) for n, c in enumerate(["score", "row_id", "repeats", "row", "part", "bits", "key"])))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, small)
+        assert found.columns == docs.columns
+        assert [tuple(r) for r in found.drop("doc_id", "text").distinct().collect()] == [tuple(range(7))]
+    assert corpus_pipeline.packed_sequences(spark, docs, small).count() >= docs.count()
+
+
 def test_pipeline_judges_rows_with_missing_or_shared_ids_by_their_own_text(spark, small):
     """The documents are made up for this test."""
     one, two, three = (" ".join(f"{w}{n}" for n in range(40)) for w in ("oak", "elm", "fir"))
