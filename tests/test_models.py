@@ -38,6 +38,14 @@ def test_naive_bayes_tie_goes_to_smaller_label(spark):
     assert model.predict(labeled(spark, [(0.0, [1.0, 1.0, 1.0])])).first()["prediction"] == 1.0
 
 
+def test_naive_bayes_filter_on_predictions_stands_short_vectors(spark):
+    train = labeled(spark, [(0.0, [2.0, 0.0, 0.0]), (1.0, [0.0, 1.0, 1.0])])
+    rows = labeled(spark, [(0.0, [0.0, 3.0, 1.0]), (0.0, [1.0, 2.0]), (0.0, [3.0, 0.0, 0.0])])
+    scored = fit_naive_bayes(train, 3).predict(rows)
+    assert [r["features"] for r in scored.where("prediction != label").collect()] == [[0.0, 3.0, 1.0]]
+    assert [r["prediction"] for r in scored.collect()] == [1.0, None, 0.0]
+
+
 def test_gradient_descent_small_cases(spark):
     train = labeled(spark, [(2.0, [1.0, 0.0]), (-4.0, [0.0, 1.0])])
     one = fit_gradient_descent(train, 2, "linear", iterations=1)
