@@ -7,7 +7,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from tablelearn.functions.formatting import shortest_decimal
+from tablelearn.functions.formatting import shortest_decimal, shortest_decimals
 from tablelearn.functions.hashing import keyed_uniform
 from tablelearn.operators import ingest as ing
 from tablelearn.sources.tables import read_text_lines
@@ -167,8 +167,9 @@ def test_shortest_decimal_round_trips(spark):
     bits = [rnd.getrandbits(52) | (rnd.randint(1023 - 60, 1023 + 60) << 52) for _ in range(300)]
     values += [struct.unpack("<d", struct.pack("<Q", b))[0] for b in bits]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    for r in df.select("x", shortest_decimal("x").alias("s")).collect():
+    for r in df.select("x", shortest_decimal("x").alias("s"), shortest_decimals("x").alias("many")).collect():
         assert float(r["s"]) == r["x"]
+        assert r["many"] == r["s"]
         assert r["s"] == _plain(r["x"]), (r["x"], r["s"])
 
 

@@ -50,6 +50,17 @@ def test_long_vectors_spare_comparisons_with_short_ones(monkeypatch):
     assert sum(compared) < 0.25 * 200 * 20_000
 
 
+def test_few_pairs_are_multiplied_exactly(monkeypatch):
+    # Vectors of equal length, so that lengths rule nothing out.
+    rng = np.random.default_rng(8)
+    left, right = (x / np.linalg.norm(x, axis=1)[:, None] for x in (rng.normal(size=(100, 10)), rng.normal(size=(20_000, 10))))
+    compared, multiply = [], products._products
+    monkeypatch.setattr(products, "_products", lambda a, b: compared.append(len(a) * len(b)) or multiply(a, b))
+    found, values = products._best(left, right, np.arange(20_000), 10, [[]] * 100, np.full(100, -np.inf))
+    assert (found == np.argsort(-multiply(left, right), axis=1, kind="stable")[:, :10]).all()
+    assert sum(compared) < 0.1 * 100 * 20_000
+
+
 def test_short_vectors_are_not_sent_to_far_blocks(spark):
     rng = np.random.default_rng(7)
     left = [(i, rng.normal(size=4).tolist()) for i in range(300)]
