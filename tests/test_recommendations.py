@@ -61,6 +61,11 @@ def test_few_pairs_are_multiplied_exactly(monkeypatch):
     assert sum(compared) < 0.1 * 100 * 20_000
 
 
+def test_ratings_are_parsed_once_for_fit_and_scores(spark, small):
+    plan = recommendation.als_rating_predictions(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "rating_lines.parquet" not in plan
+
+
 def test_short_vectors_are_not_sent_to_far_blocks(spark):
     rng = np.random.default_rng(7)
     left = [(i, rng.normal(size=4).tolist()) for i in range(300)]
