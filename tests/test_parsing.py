@@ -173,6 +173,15 @@ def test_shortest_decimal_round_trips(spark):
         assert r["s"] == _plain(r["x"]), (r["x"], r["s"])
 
 
+def test_filters_on_the_reason_do_not_repeat_the_parse(spark):
+    lines = spark.createDataFrame([("1 2 3.5", "f", 1), ("1 2", "f", 2)], "value string, file string, line_no bigint")
+    parsed = ing.ingest_ratings(lines)
+    assert [tuple(r) for r in parsed.accepted.collect()] == [(1, 2, 3.5, "f", 1)]
+    assert [r["line_no"] for r in parsed.rejected.collect()] == [2]
+    plan = parsed.accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1 and plan.count("as double") == 1
+
+
 def test_text_files_get_exact_line_numbers(spark, tmp_path):
     # made-up rating lines, including an empty line and a carriage return
     rnd = random.Random(3)
