@@ -1,5 +1,6 @@
 """Rating effects, refreshed recommendations and compared classifiers against plain computations."""
 
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -28,6 +29,12 @@ def test_effects_solve_the_normal_equations(spark, small, tmp_out):
     assert all(got["user", u]["n_ratings"] == n[u] for u in users)
 
 
+def test_rounds_of_effects_write_items_only(spark, small, tmp_out):
+    items = rating_bias_job(spark, small, tmp_out).where("side = 'item'").count()
+    rounds = len(os.listdir(f"{tmp_out}/rounds"))
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_out}/rounds").count() == rounds * items > 0
+
+
 def test_refreshed_users_get_the_best_items_of_a_ridge_fit(spark, small, tmp_path):
     got = defaultdict(dict)
     for r in als_refresh_job(spark, small, f"{tmp_path}/a").collect():
