@@ -126,8 +126,9 @@ def rating_activity_profile(spark: SparkSession, source_dir: str, accuracy: int
     ratings per id, and top_share (the busiest id's share of n_ratings). This is the skew that sizes
     the recommender's blocks and the scoring joins. Percentiles come from a bounded quantile
     sketch (rank error about 1/``accuracy``), never from holding a group's values in one task.
+    The counts per id are written, so that the lines are parsed once and not again for each source.
     """
-    per_id = _ratings_per_id(spark, source_dir)
+    per_id = write_and_read(spark, _ratings_per_id(spark, source_dir), scratch_dir(spark, "ratings-per-id"))
     parts = []
     for s in SUMMARY_SOURCES:
         n = F.col(f"n_{s}")

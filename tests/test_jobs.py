@@ -316,6 +316,11 @@ def test_quarantine_reasons_add_up_to_rejected_lines(spark, data_dir):
     assert by_table.get("probe_lines", 0) == n_requests - probes.count()
 
 
+def test_rating_activity_profile_parses_lines_once(spark, small):
+    plan = summaries.rating_activity_profile(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "rating_lines.parquet" not in plan
+
+
 def test_rating_activity_profile_matches_counts(spark, data_dir):
     source = f"{data_dir}/odd"
     got = {(r["source"], r["kind"]): r for r in summaries.rating_activity_profile(spark, source).collect()}
