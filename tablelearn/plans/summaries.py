@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import ingest as ing
 from tablelearn.operators.split import assign_split
-from tablelearn.plans.common import parse_table, write_and_read
+from tablelearn.plans.common import parse_table, valid_ratings, write_and_read
 from tablelearn.session import scratch_dir
 from tablelearn.sources.tables import read_table
 
@@ -51,7 +51,8 @@ def _tagged_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for source in RATING_SOURCES:
         flags = [F.lit(1 if s == source else 0).alias(f"in_{s}") for s in RATING_SOURCES]
-        parts.append(parse_table(spark, source_dir, source).accepted.select("user_id", "item_id", *flags))
+        rows = valid_ratings(spark, source_dir) if source == "rating_lines" else parse_table(spark, source_dir, source).accepted
+        parts.append(rows.select("user_id", "item_id", *flags))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -219,3 +219,14 @@ def test_a_carriage_return_is_part_of_the_line(spark):
         assert (ing.PARSERS[table](lines).first()["reason"] is None) == accepted, (table, value)
     probe = spark.createDataFrame([(1, "kmeans", "1,2,3,\r")], "request_id long, model string, value string")
     assert ing.parse_probes(probe).first()["reason"] is not None
+
+
+def test_valid_ratings_are_the_accepted_rows_without_a_sort(spark):
+    # Made-up lines, some of them malformed or delivered twice.
+    lines = [("1 2 3.5", "a", 1), ("1 2 3.5", "a", 1), ("1 2 3.5", "a", 2), ("1 2", "a", 3), ("", "b", 1), ("x 2 3", "b", 2), ("7 8 NaN", "b", 3), ("-7 8 1e2", "b", 4), ("7 8 4", "b", 5), ("7 8 4", "b", 5)]
+    table = spark.createDataFrame(lines, "value string, file string, line_no long")
+    found = ing.valid_ratings(table)
+    assert found.columns == ing.RATING_COLUMNS
+    want = sorted(map(tuple, ing.ingest_ratings(table).accepted.collect()))
+    assert sorted(map(tuple, found.collect())) == want and len(want) >= 3
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
