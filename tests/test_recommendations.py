@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablelearn.operators.ingest import parse_colon_ratings
 from tablelearn.operators.split import assign_split
 from tablelearn.operators import top_products as products
-from tablelearn.operators.als import blocks_for, fit_als
+from tablelearn.operators.als import blocks_for, dot, fit_als
 from tablelearn.operators.top_products import top_products
 from tablelearn.plans import recommendation
 from tablelearn.sources.tables import read_table
@@ -66,6 +66,14 @@ def test_ratings_are_parsed_once_for_fit_and_scores(spark, small):
     assert "rating_lines.parquet" not in plan
 
 
+def test_scores_are_compiled_sums_equal_to_the_dot_product(spark, small):
+    model, rows = recommendation._explicit(spark, small)
+    scored = model.score(rows)
+    assert "lambda" not in scored._jdf.queryExecution().executedPlan().toString()
+    both = scored.join(model.user_factors, "user_id").join(model.item_factors, "item_id").withColumn("want", dot("user_f", "item_f"))
+    assert both.where("prediction = want").count() == rows.count() > 0
+
+
 def test_short_vectors_are_not_sent_to_far_blocks(spark):
     rng = np.random.default_rng(7)
     left = [(i, rng.normal(size=4).tolist()) for i in range(300)]
