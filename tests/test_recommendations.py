@@ -50,6 +50,19 @@ def test_long_vectors_spare_comparisons_with_short_ones(monkeypatch):
     assert sum(compared) < 0.25 * 200 * 20_000
 
 
+def test_left_vectors_at_similar_angles_rule_out_most_right_vectors_together():
+    rng = np.random.default_rng(9)
+    left, right = rng.normal(size=(20_000, 10)) * 0.15 + np.eye(10)[0], rng.normal(size=(20_000, 10))
+    left, right = left / np.linalg.norm(left, axis=1)[:, None], right / np.linalg.norm(right, axis=1).max()
+    needed = np.array([np.partition(right @ x, -10)[-10] for x in left[:2000]])
+    left, seen, compared = left[:2000], [], 0
+    for rows, near in products._alike(left, right, needed):
+        reached = (left[rows] @ right.T >= needed[rows, None]).any(axis=0)
+        assert not np.setdiff1d(np.flatnonzero(reached), near).size
+        seen, compared = [*seen, *rows], compared + len(rows) * len(near)
+    assert sorted(seen) == list(range(2000)) and compared < 0.2 * 2000 * 20_000
+
+
 def test_few_pairs_are_multiplied_exactly(monkeypatch):
     # Vectors of equal length, so that lengths rule nothing out.
     rng = np.random.default_rng(8)
