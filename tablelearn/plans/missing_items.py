@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,8 @@ def missing_item_job(spark: SparkSession, source_dir: str, output: str | None =
     rows = test.join(names, key, "left").withColumn("names", F.coalesce("names", none)).withColumn("values", F.transform("names", lambda _: F.lit(1.0)))
     rows = write_and_read(spark, rows, f"{out}/test_baskets")
     suggested = model.best_labels(rows, key).withColumnRenamed("prediction", "suggested_item")
-    # Without features only the labels' shares count.
-    popular = model.best_labels(rows.withColumn("names", none).withColumn("values", F.array().cast("array<double>")), key)
+    # Without features only the labels' shares count, so the features' gains needn't be sent along.
+    popular = replace(model, gains=model.gains.limit(0)).best_labels(rows.withColumn("names", none).withColumn("values", F.array().cast("array<double>")), key)
     guesses = rows.select(*key, "hidden_item").join(suggested, key).join(popular.withColumnRenamed("prediction", "popular_item"), key)
     guesses = write_and_read(spark, guesses, f"{out}/guesses")
     right = [F.avg(F.coalesce(F.col(c) == F.col("hidden_item"), F.lit(False)).cast("double")).alias(f"{c}_right") for c in ("suggested_item", "popular_item")]
